@@ -21,14 +21,16 @@ class InvalidPointsError(ValueError):
     """The points of a dataset cannot be clustered as they are."""
 
 
-def vector_rows(lines: DataFrame) -> DataFrame:
-    """Per line: point_id, dataset, well_formed, features (null unless well formed),
-    n_dim, finite (null unless well formed)."""
+def vector_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per line: point_id, dataset, the ``carry`` columns, well_formed, features (null
+    unless well formed), n_dim, finite (null unless well formed)."""
     trimmed = F.rtrim(F.col("line"))
     well_formed = trimmed.rlike(WELL_FORMED_LINE)
     features = F.when(well_formed, F.split(trimmed, " ", -1).cast("array<double>"))
     return (
-        lines.select("point_id", "dataset", well_formed.alias("well_formed"), features.alias("features"))
+        lines.select(
+            "point_id", "dataset", *carry, well_formed.alias("well_formed"), features.alias("features")
+        )
         .withColumn("n_dim", F.size("features"))
         .withColumn("finite", F.when(F.col("well_formed"), all_finite(F.col("features"))))
         .withColumn("n_dim", F.when(F.col("well_formed"), F.col("n_dim")).cast("int"))
@@ -95,10 +97,9 @@ def validate_vector_lines(lines: DataFrame) -> DataFrame:
 def bad_vector_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: malformed and non-finite lines with dataset, point_id, line
     and reason."""
-    rows = vector_rows(lines).select("point_id", "well_formed", "finite")
-    joined = lines.select("point_id", "dataset", "line").join(rows, "point_id")
+    rows = vector_rows(lines, carry=("line",))
     reason = F.when(~F.col("well_formed"), F.lit("malformed")).when(~F.col("finite"), F.lit("nonfinite"))
-    return joined.select("dataset", "point_id", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rows.select("dataset", "point_id", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def join_weights(points: DataFrame, weights: DataFrame) -> DataFrame:
