@@ -32,6 +32,99 @@ DEFAULT_SET = "forest-k8"
 
 RESULT_SCHEMA = "cluster_id int, dim int, x double, cost_before double, cost_after double"
 
+# DuckDB statements over views ``vector_lines``, ``point_weights`` and ``center_sets``
+# for the default dataset and center set. Distances add squared differences left to
+# right, as ``quarry.functions.vectors.squared_distance`` does.
+_DIST = "sqrt(list_sum(list_transform(list_zip({a}, {b}), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))"
+
+PARSED_VECTORS_SQL = f"""
+SELECT point_id, CAST(string_split(rtrim(line, ' '), ' ') AS DOUBLE[]) AS features
+FROM vector_lines WHERE dataset = '{DEFAULT_DATASET}'
+"""
+
+WEIGHTED_POINTS_SQL = f"""
+SELECT p.point_id, coalesce(w.weight, 1)::BIGINT AS weight, p.features
+FROM ({PARSED_VECTORS_SQL}) p LEFT JOIN point_weights w USING (point_id)
+"""
+
+SET_CENTERS_SQL = f"""
+SELECT DISTINCT cluster_id::INTEGER AS cluster_id, center FROM center_sets WHERE set_id = '{DEFAULT_SET}'
+"""
+
+CENTER_DISTANCES_SQL = f"""
+SELECT p.point_id, c.cluster_id, {_DIST.format(a="p.features", b="c.center")} AS distance
+FROM ({WEIGHTED_POINTS_SQL}) p CROSS JOIN ({SET_CENTERS_SQL}) c
+"""
+
+_NEAREST_SQL = f"""
+SELECT p.point_id, p.weight, p.features, d.cluster_id, d.distance
+FROM ({WEIGHTED_POINTS_SQL}) p JOIN (
+    SELECT point_id, cluster_id, distance,
+           row_number() OVER (PARTITION BY point_id ORDER BY distance, cluster_id) AS rn
+    FROM ({CENTER_DISTANCES_SQL})
+) d ON d.point_id = p.point_id AND d.rn = 1
+"""
+
+PARSE_VECTORS_SQL = f"SELECT point_id, features FROM ({PARSED_VECTORS_SQL})"
+
+READ_VECTORS_SQL = f"""
+SELECT point_id, (unnest(generate_series(0, len(features) - 1)))::INTEGER AS dim, unnest(features) AS x
+FROM ({PARSED_VECTORS_SQL})
+"""
+
+WEIGHTED_POINTS_ROWS_SQL = f"""
+SELECT point_id, weight, (unnest(generate_series(0, len(features) - 1)))::INTEGER AS dim, unnest(features) AS x
+FROM ({WEIGHTED_POINTS_SQL})
+"""
+
+ASSIGN_CLUSTERS_SQL = f"SELECT point_id, cluster_id, distance FROM ({_NEAREST_SQL})"
+
+KMEDIAN_COST_SQL = f"SELECT count(*)::BIGINT AS n_points, avg(distance) AS cost FROM ({_NEAREST_SQL})"
+
+CLUSTER_REPORT_SQL = f"""
+SELECT c.cluster_id, count(n.point_id)::BIGINT AS n_points, coalesce(sum(n.weight), 0)::BIGINT AS total_weight,
+       avg(n.distance) AS mean_distance, max(n.distance) AS max_distance
+FROM ({SET_CENTERS_SQL}) c LEFT JOIN ({_NEAREST_SQL}) n USING (cluster_id)
+GROUP BY c.cluster_id
+"""
+
+WEIGHTED_CENTROIDS_SQL = f"""
+SELECT cluster_id, count(*)::BIGINT AS n_points, sum(weight)::BIGINT AS total_weight, dim,
+       sum(weight * x) / sum(weight) AS x
+FROM (SELECT cluster_id, weight, (unnest(generate_series(0, len(features) - 1)))::INTEGER AS dim,
+             unnest(features) AS x FROM ({_NEAREST_SQL}))
+GROUP BY cluster_id, dim HAVING sum(weight) > 0
+"""
+
+LLOYD_STEP_SQL = f"""
+WITH cur AS (
+    SELECT cluster_id, (unnest(generate_series(0, len(center) - 1)))::INTEGER AS dim, unnest(center) AS x
+    FROM ({SET_CENTERS_SQL})
+), moved AS ({WEIGHTED_CENTROIDS_SQL})
+SELECT cur.cluster_id, cur.dim, coalesce(moved.x, cur.x) AS x, moved.x IS NOT NULL AS moved
+FROM cur LEFT JOIN moved USING (cluster_id, dim)
+"""
+
+SEEDING_SCORES_SQL = f"""
+SELECT point_id, distance, weight * distance AS mass,
+       CASE WHEN sum(weight * distance) OVER () > 0 THEN weight * distance / sum(weight * distance) OVER () END
+           AS probability
+FROM ({_NEAREST_SQL})
+"""
+
+# The hash-keyed draw: u from the first 12 hex digits of md5('seed:round:point_id').
+_DRAW_KEY = "-ln(((('0x' || substr(md5('{seed}:{round}:' || point_id), 1, 12))::UBIGINT)::DOUBLE + 0.5) / 281474976710656.0)"
+
+SAMPLE_UNIFORM_SQL = f"""
+SELECT point_id FROM ({WEIGHTED_POINTS_SQL})
+ORDER BY {_DRAW_KEY.format(seed=42, round=0)}, point_id LIMIT 1
+"""
+
+SAMPLE_WEIGHTED_SQL = f"""
+SELECT point_id FROM ({SEEDING_SCORES_SQL}) WHERE mass > 0
+ORDER BY {_DRAW_KEY.format(seed=42, round=1)} / mass, point_id LIMIT 1
+"""
+
 
 def load_points(
     spark: SparkSession, tables_dir: str, dataset: str, weighted: bool = True
