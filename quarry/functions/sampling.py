@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 TWO_POW_48 = 281474976710656.0  # 2^48: range of a 12-hex-digit integer
 
 
-def hash_uniform(seed: int, round_no: int, point_id: Column) -> Column:
-    """u in (0, 1) from the MD5 digest of ``seed:round:point_id``."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(str(round_no)), point_id.cast("string")))
+def _text(value: int | Column) -> Column:
+    return value.cast("string") if isinstance(value, Column) else F.lit(str(int(value)))
+
+
+def hash_uniform(seed: int | Column, round_no: int | Column, point_id: Column) -> Column:
+    """u in (0, 1) from the MD5 digest of ``seed:round:point_id``; seed and round may
+    be numbers or integer columns."""
+    digest = F.md5(F.concat_ws(":", _text(seed), _text(round_no), point_id.cast("string")))
     n = F.conv(F.substring(digest, 1, 12), 16, 10).cast("double")
     return (n + F.lit(0.5)) / F.lit(TWO_POW_48)
 
 
-def draw_key(seed: int, round_no: int, point_id: Column, mass: Column | None = None) -> Column:
+def draw_key(seed: int | Column, round_no: int | Column, point_id: Column, mass: Column | None = None) -> Column:
     """-ln(u) / mass; the row with the smallest key is the draw."""
     key = -F.log(hash_uniform(seed, round_no, point_id))
     return key if mass is None else key / mass
