@@ -1,10 +1,27 @@
-"""Vector expressions on ``array<double>`` columns."""
+"""Vector expressions on ``array<double>`` columns.
+
+Distances to a handful of centers are built-in expressions. Distances from every
+point to all k centers of a set, the hot loop of clustering, run as Arrow-batched
+pandas UDFs: numpy computes a batch of points against all centers at once, which is
+several times faster than Spark's interpreted higher-order functions. Both add the
+squared coordinate differences in dimension order, so they give identical numbers.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The distance functions are shipped to the Python workers by value, so the workers
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def squared_distance(a: Column, b: Column) -> Column:
     """Sum of squared coordinate differences, added left to right."""
@@ -20,21 +37,111 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-def nearest_center(features: Column, centers: Column) -> Column:
-    """Struct ``(distance, cluster_id)`` of the nearest of ``centers``, an array of
-    ``struct<cluster_id:int, center:array<double>>``. Ties go to the smallest
-    cluster_id, because structs compare field by field."""
-    return F.array_min(
-        F.transform(
-            centers,
-            lambda c: F.struct(
-                distance(features, c["center"]).alias("distance"),
-                c["cluster_id"].alias("cluster_id"),
-            ),
-        )
-    )
-
-
 def all_finite(v: Column) -> Column:
     """True when no coordinate is NaN or infinite."""
     return F.forall(v, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+
+
+# Centers compared with one batch of points at a time; bounds the batch's
+# points x centers distance matrix for large k.
+CENTER_BLOCK = 256
+
+
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """points x centers squared distances, each adding the squared coordinate
+    differences in dimension order, exactly as ``squared_distance`` does."""
+    acc = np.zeros((points.shape[0], centers.shape[0]))
+    for j in range(points.shape[1]):
+        diff = points[:, j, None] - centers[None, :, j]
+        acc += diff * diff
+    return acc
+
+
+def _usable(features: pd.Series, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mask of the rows holding a vector of ``dim`` finite coordinates, and those
+    vectors stacked as a matrix."""
+    ok = np.array([f is not None and len(f) == dim for f in features], dtype=bool)
+    matrix = np.stack(features[ok].to_numpy()) if ok.any() else np.zeros((0, dim))
+    if matrix.size:
+        finite = np.isfinite(matrix).all(axis=1)
+        ok[np.flatnonzero(ok)[~finite]] = False
+        matrix = matrix[finite]
+    return ok, matrix
+
+
+def _nearest(matrix: np.ndarray, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the nearest center (the first on ties) and the squared distance
+    to it, for every row of ``matrix``, taking centers in blocks."""
+    best = np.full(matrix.shape[0], np.inf)
+    where = np.zeros(matrix.shape[0], dtype=np.int64)
+    for lo in range(0, coords.shape[0], CENTER_BLOCK):
+        block = _squared_distances(matrix, coords[lo:lo + CENTER_BLOCK])
+        pos = block.argmin(axis=1)
+        val = block[np.arange(block.shape[0]), pos]
+        better = val < best
+        best[better] = val[better]
+        where[better] = pos[better] + lo
+    return where, best
+
+
+def _center_matrix(centers) -> tuple[np.ndarray, np.ndarray]:
+    ordered = sorted((int(cid), [float(x) for x in c]) for cid, c in centers)
+    ids = np.array([cid for cid, _ in ordered], dtype=np.int64)
+    coords = np.array([c for _, c in ordered], dtype=np.float64)
+    return ids, coords
+
+
+def nearest_center_of(centers) -> Callable[[Column], Column]:
+    """A column function giving struct ``(distance, cluster_id)`` of the nearest of the
+    given ``(cluster_id, coordinates)`` centers, ties to the smallest cluster_id; null
+    for a vector that is null, not finite or of another length. The centers (k x d
+    numbers) travel inside the function; points are processed in Arrow batches."""
+    ids, coords = _center_matrix(centers)
+    dim = coords.shape[1]
+
+    @F.pandas_udf("struct<distance:double, cluster_id:int>")
+    def nearest(features: pd.Series) -> pd.DataFrame:
+        ok, matrix = _usable(features, dim)
+        where, best = _nearest(matrix, coords)
+        distance = pd.array([pd.NA] * len(features), dtype="Float64")
+        cluster = pd.array([pd.NA] * len(features), dtype="Int32")
+        distance[ok] = np.sqrt(best)
+        cluster[ok] = ids[where].astype(np.int32)
+        return pd.DataFrame({"distance": distance, "cluster_id": cluster})
+
+    return nearest
+
+
+def min_distance_to(centers) -> Callable[[Column], Column]:
+    """A column function giving the distance from a vector to the nearest of the
+    given centers (null for a null vector or one of another length)."""
+    _, coords = _center_matrix(centers)
+    dim = coords.shape[1]
+
+    @F.pandas_udf("double")
+    def min_distance(features: pd.Series) -> pd.Series:
+        ok, matrix = _usable(features, dim)
+        _, best = _nearest(matrix, coords)
+        out = pd.array([pd.NA] * len(features), dtype="Float64")
+        out[ok] = np.sqrt(best)
+        return pd.Series(out)
+
+    return min_distance
+
+
+def distances_to(centers) -> Callable[[Column], Column]:
+    """A column function giving the array of distances from a vector to every given
+    center, in cluster_id order."""
+    _, coords = _center_matrix(centers)
+    dim = coords.shape[1]
+
+    @F.pandas_udf("array<double>")
+    def all_distances(features: pd.Series) -> pd.Series:
+        ok, matrix = _usable(features, dim)
+        rows = np.sqrt(_squared_distances(matrix, coords)) if matrix.size else np.zeros((0, len(coords)))
+        values = [None] * len(features)
+        for i, row in zip(np.flatnonzero(ok), rows):
+            values[i] = row
+        return pd.Series(values, dtype=object)
+
+    return all_distances

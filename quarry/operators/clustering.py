@@ -2,8 +2,9 @@
 
 Points are rows ``point_id BIGINT, weight BIGINT, features ARRAY<DOUBLE>`` and stay
 distributed; centers are at most k rows, collected to the driver as a list of
-``(cluster_id, coordinates)`` and sent to the tasks as one broadcast row holding an
-array, so that assigning a point is a per-row expression (no shuffle of points).
+``(cluster_id, coordinates)`` and shipped with the task code of an Arrow-batched
+distance function, so that assigning a point is a per-row computation (no shuffle
+or join of points).
 
 Rules: distances are plain Euclidean distances; the nearest center wins, ties to the
 smallest cluster_id; every point is assigned, including points equal to a center.
@@ -20,13 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
-from quarry.functions.vectors import distance, nearest_center
+from quarry.functions.vectors import distances_to, nearest_center_of
 
 Centers = Sequence[tuple[int, Sequence[float]]]
 
-CENTERS_SCHEMA = "centers array<struct<cluster_id:int, center:array<double>>>"
-
-
 class InvalidCentersError(ValueError):
     """A center set does not fit the points it is meant for."""
 
@@ -49,12 +47,6 @@ def check_centers(centers: Centers, dim: int, name: str = "center set") -> None:
             raise InvalidCentersError(f"{name}: center {cid} has a coordinate that is not finite")
 
 
-def centers_row(spark: SparkSession, centers: Centers) -> DataFrame:
-    """One-row DataFrame holding the centers as an array of structs."""
-    value = [(int(cid), [float(x) for x in c]) for cid, c in centers]
-    return spark.createDataFrame([(value,)], CENTERS_SCHEMA)
-
-
 def centers_table(spark: SparkSession, centers: Centers) -> DataFrame:
     """The centers as rows: cluster_id, center."""
     rows = [(int(cid), [float(x) for x in c]) for cid, c in centers]
@@ -63,11 +55,9 @@ def centers_table(spark: SparkSession, centers: Centers) -> DataFrame:
 
 def assign(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
     """Points with their nearest center: point_id, weight, features, cluster_id,
-    distance. The centers travel as one broadcast row; points are not shuffled."""
-    nearest = nearest_center(F.col("features"), F.col("centers"))
+    distance. The k centers travel with the task code; points are not shuffled."""
     return (
-        points.crossJoin(F.broadcast(centers_row(spark, centers)))
-        .withColumn("nearest", nearest)
+        points.withColumn("nearest", nearest_center_of(centers)(F.col("features")))
         .select(
             "point_id",
             "weight",
@@ -80,11 +70,12 @@ def assign(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFram
 
 def center_distances(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
     """Distance from every point to every center: point_id, cluster_id, distance.
-    The k centers are broadcast, so the n x k rows are produced where the points are."""
-    table = F.broadcast(centers_table(spark, centers))
-    return points.crossJoin(table).select(
-        "point_id", "cluster_id", distance(F.col("features"), F.col("center")).alias("distance")
-    )
+    The k centers travel with the task code, so the n x k rows are produced where the
+    points are, without a join."""
+    ids = F.array(*[F.lit(int(cid)) for cid, _ in sorted(centers, key=lambda c: int(c[0]))])
+    return points.select(
+        "point_id", F.posexplode(distances_to(centers)(F.col("features"))).alias("pos", "distance")
+    ).select("point_id", F.element_at(ids, F.col("pos") + 1).alias("cluster_id"), "distance")
 
 
 def assign_clusters(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import distance
 from quarry.operators import clustering as cl
 from quarry.operators import vectors as vec
 from quarry.plans.common import write_table
@@ -344,9 +343,15 @@ def cluster_points_k_sweep(
     return spark.createDataFrame(rows, "k int, n_centers int, cost_before double, cost_after double")
 
 
+# Most center rows ``center_set_costs`` brings to the driver to score; the table of
+# stored center sets does not grow with the data.
+MAX_CENTER_ROWS = 1_000_000
+
+
 def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every stored center set on its own dataset in one pass over the points:
-    set_id, dataset, k, status (ok, bad_points or bad_centers), cost."""
+    """Score every stored center set on its own dataset: set_id, dataset, k, status
+    (ok, bad_points or bad_centers), cost. Each dataset's points are read once and
+    one aggregation computes the cost of all its usable sets."""
     sets = center_sets(spark, tables_dir).dropDuplicates(["set_id", "cluster_id"])
     per_set = sets.groupBy("set_id").agg(
         F.first("dataset").alias("dataset"),
@@ -354,7 +359,6 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.size("center")).alias("min_len"),
         F.max(F.size("center")).alias("max_len"),
         F.count_if(~F.forall("center", lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))).alias("n_bad_centers"),
-        F.sort_array(F.collect_list(F.struct(F.col("cluster_id").cast("int").alias("cluster_id"), F.col("center").cast("array<double>").alias("center")))).alias("centers"),
     )
     rows = vec.vector_rows(vector_lines(spark, tables_dir))
     checks = rows.groupBy("dataset").agg(
@@ -374,23 +378,27 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit("bad_centers"),
         )
         .otherwise(F.lit("ok")),
-    )
-    good = judged.where(F.col("status") == "ok").groupBy("dataset").agg(
-        F.collect_list(F.struct("set_id", "centers")).alias("sets")
-    )
-    per_point = rows.select("dataset", "features").join(F.broadcast(good), "dataset", "inner")
-    nearest = per_point.select(
-        F.explode(
-            F.transform(
-                "sets",
-                lambda s: F.struct(
-                    s["set_id"].alias("set_id"),
-                    F.array_min(F.transform(s["centers"], lambda c: distance(F.col("features"), c["center"]))).alias("d"),
-                ),
-            )
-        ).alias("s")
-    )
-    costs = nearest.groupBy(F.col("s.set_id").alias("set_id")).agg(F.avg("s.d").alias("cost"))
+    ).persist()
+    ok_sets = judged.where(F.col("status") == "ok").select("set_id", "dataset")
+    n_center_rows = sets.join(ok_sets, ["set_id", "dataset"]).count()
+    if n_center_rows > MAX_CENTER_ROWS:
+        raise ValueError(f"{n_center_rows} stored centers exceed the {MAX_CENTER_ROWS} this job scores at once")
+    by_dataset: dict[str, list[tuple[str, list]]] = {}
+    for r in sets.join(ok_sets, ["set_id", "dataset"]).groupBy("dataset", "set_id").agg(
+        F.collect_list(F.struct(F.col("cluster_id").cast("int"), F.col("center").cast("array<double>"))).alias("centers")
+    ).collect():
+        centers = [(int(c[0]), [float(x) for x in c[1]]) for c in r["centers"]]
+        by_dataset.setdefault(r["dataset"], []).append((r["set_id"], centers))
+    costs = spark.createDataFrame([], "set_id string, cost double")
+    for dataset, scored in sorted(by_dataset.items()):
+        points = rows.where(F.col("dataset") == F.lit(dataset))
+        avgs = points.agg(
+            *[F.avg(cl.nearest_center_of(centers)(F.col("features"))["distance"]).alias(f"c{i}") for i, (_, centers) in enumerate(scored)]
+        )
+        stack = F.explode(
+            F.array(*[F.struct(F.lit(set_id).alias("set_id"), F.col(f"c{i}").alias("cost")) for i, (set_id, _) in enumerate(scored)])
+        )
+        costs = costs.unionByName(avgs.select(stack.alias("s")).select("s.set_id", "s.cost"))
     return judged.join(costs, "set_id", "left").select(
         "set_id", "dataset", "k", "status", F.when(F.col("status") == "ok", F.col("cost")).alias("cost")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
-from quarry.functions.vectors import distance
+from quarry.functions.vectors import min_distance_to
 from quarry.operators.clustering import Centers, cluster_sums, step_from_sums
 from quarry.plans.common import materialize
 from quarry.sources.progress import ProgressLog
@@ -38,8 +38,8 @@ def _with_centers(state: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Fold centers into the running ``min_dist`` column in one projection."""
     if not centers:
         return state
-    dists = [distance(F.col("features"), F.array(*[F.lit(float(x)) for x in c])) for c in centers]
-    return state.withColumn("min_dist", F.least(F.col("min_dist"), *dists))
+    nearest = min_distance_to(list(enumerate(centers)))(F.col("features"))
+    return state.withColumn("min_dist", F.least(F.col("min_dist"), nearest))
 
 
 def seed_centers(
