@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def _cols(keys: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
+def prepare_corpus(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows spread evenly over ``partitions`` partitions and kept in memory (and
+    disk) for reuse by several jobs; the rows are unchanged. A corpus stored in few
+    large row groups is otherwise read by few tasks. The caller unpersists it."""
+    if partitions < 1:
+        raise ValueError("partitions must be a positive integer")
+    prepared = rows.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared.count()
+    return prepared
+
+
 def tokenize(rows: DataFrame, keys: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per word occurrence: ``keys``, line_part (0-based line within the text),
     pos (0-based within that line), word. Null text gives no rows."""
@@ -98,6 +110,17 @@ def vocabulary_statistics(word_counts: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_size(word_counts: DataFrame) -> DataFrame:
+    """One row: vocabulary_size, the number of distinct words."""
+    return word_counts.agg(F.count(F.lit(1)).alias("vocabulary_size"))
+
+
+def avg_distinct_word_length(word_counts: DataFrame) -> DataFrame:
+    """One row: avg_length, the mean UTF-16 length of the distinct words, each counted
+    once whatever its frequency (null when there are none)."""
+    return word_counts.agg(F.avg(utf16_length(F.col("word"))).alias("avg_length"))
+
+
 def text_statistics(rows: DataFrame, word_counts: DataFrame) -> DataFrame:
     """One row: n_rows, n_tokens, vocabulary_size, avg_distinct_word_length."""
     n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -144,3 +144,21 @@ def test_incremental_and_stream_profiles_equal_batch(spark, out_dir, small_dir):
         assert normalized(got) == normalized(expected)
     assert normalized(streams.numeric_profile_stream(spark, small_dir).collect()) == normalized(expected)
     assert normalized(streams.numeric_profile_stream(spark, small_dir).collect()) == normalized(expected)
+
+
+def test_column_operators_against_numpy(spark):
+    values = [3.0, -1.5, None, 8.0, 0.25, 8.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v double")
+    x = np.array([v for v in values if v is not None])
+    m, mean = x.max(), x.mean()
+    assert ops.column_max(df, "v").collect()[0][0] == m
+    row = ops.column_profile(df, "v").collect()[0]
+    assert row["norm_mean"] == pytest.approx(mean / m) and row["norm_stddev"] == pytest.approx(x.std() / abs(m))
+    assert ops.normalized_mean(df, "v").collect()[0][0] == pytest.approx(mean / m)
+    assert ops.normalized_stddev(df, "v").collect()[0][0] == pytest.approx(x.std() / abs(m))
+    normalized_rows = dict(map(tuple, ops.normalize_column(df, "v", ["id"]).collect()))
+    assert normalized_rows[2] is None and normalized_rows[1] == pytest.approx(-1.5 / m)
+    squared = dict(map(tuple, ops.squared_deviations_column(df, "v", ["id"]).collect()))
+    assert squared[0] == pytest.approx((3.0 / m - mean / m) ** 2)
+    empty = spark.createDataFrame([], "v double")
+    assert tuple(ops.column_profile(empty, "v").collect()[0]) == (None, None, None)
