@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
 from quarry.operators import vectors as vec
-from quarry.plans.common import write_table
+from quarry.plans.common import spread_input, write_table
 from quarry.plans.seeding import refine, seed_centers
 from quarry.session import fingerprint, job_dir, run_dir
 from quarry.sources.progress import ProgressLog
@@ -131,7 +131,8 @@ def load_points(
     """The validated weighted points (point_id, weight, features) of a dataset and
     their dimension. Raises ``InvalidPointsError`` when the set is unusable."""
     weights = point_weights(spark, tables_dir) if weighted else None
-    rows = vec.dataset_points(vector_lines(spark, tables_dir), weights, dataset)
+    lines = spread_input(spark, vector_lines(spark, tables_dir), "point_id")
+    rows = vec.dataset_points(lines, weights, dataset)
     checks = vec.point_checks(rows).collect()[0].asDict()
     dim = vec.check_points(checks, dataset)
     return rows.select("point_id", "weight", "features"), dim
@@ -244,23 +245,14 @@ def sample_weighted(
     return cl.sample_weighted(cl.seeding_scores(spark, points, centers), seed, round_no)
 
 
-def spread_evenly(spark: SparkSession, points: DataFrame) -> DataFrame:
-    """Hash-spread points over at least as many partitions as the cluster has cores,
-    so that the many short passes of seeding use every core; large inputs that
-    already have more partitions keep theirs."""
-    target = spark.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() >= target:
-        return points
-    return points.repartition(target, "point_id")
-
-
 def _stage_points(spark: SparkSession, tables_dir: str, job: str, dataset: str, weighted: bool, params: tuple):
     points, dim = load_points(spark, tables_dir, dataset, weighted)
     key = fingerprint(job, sorted(points.inputFiles()), dataset, weighted, params)
     log = ProgressLog(spark, job_dir(spark, job, key))
     staged = log.load("points")
     if staged is None:
-        staged = log.record("points", spread_evenly(spark, points))
+        # Spread again: the weight join's partitions may have been coalesced.
+        staged = log.record("points", spread_input(spark, points, "point_id"))
     return staged, dim, log
 
 

@@ -31,3 +31,15 @@ def broadcast_if_small(spark: SparkSession, side: DataFrame, max_rows: int = BRO
     skew handling)."""
     side = materialize(spark, side)
     return F.broadcast(side) if side.count() <= max_rows else side
+
+
+def spread_input(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-spread by ``key`` over as many partitions as the cluster has cores,
+    but only when its scan yields fewer: a table stored in one large row group is
+    otherwise read, parsed and tokenized by one task. Large inputs, which already
+    have many scan partitions, are returned as they are, so their raw rows are never
+    shuffled."""
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
-from quarry.plans.common import write_table
+from quarry.plans.common import spread_input, write_table
 from quarry.sources.tables import corpus_lines
 
 # DuckDB statement of the word rule, over a view ``corpus_lines``: one row per word
@@ -106,7 +106,7 @@ FROM wc ORDER BY n DESC, encode(word) ASC LIMIT 100
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus_lines(spark, tables_dir)
+    return spread_input(spark, corpus_lines(spark, tables_dir), "line_id")
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
