@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
 from quarry.functions.vectors import distances_to, nearest_center_of
+from quarry.plans.common import materialize
 
 Centers = Sequence[tuple[int, Sequence[float]]]
 
@@ -188,9 +189,14 @@ def cluster_report(spark: SparkSession, points: DataFrame, centers: Centers) ->
 
 def seeding_scores(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
     """Per point: point_id, distance to the nearest center, mass = weight x distance
-    and probability = mass / total mass (null when the total is 0)."""
-    scored = assign(spark, points, centers).select(
-        "point_id", "distance", (F.col("weight").cast("double") * F.col("distance")).alias("mass")
+    and probability = mass / total mass (null when the total is 0). The scores are
+    stored once in the checkpoint folder, so the distances are computed once for both
+    the rows and their total."""
+    scored = materialize(
+        spark,
+        assign(spark, points, centers).select(
+            "point_id", "distance", (F.col("weight").cast("double") * F.col("distance")).alias("mass")
+        ),
     )
     total = scored.agg(F.sum("mass").alias("total_mass"))
     return scored.crossJoin(total).select(

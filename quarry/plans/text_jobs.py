@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
-from quarry.plans.common import spread_input, write_table
+from quarry.plans.common import materialize, spread_input, write_table
 from quarry.sources.tables import corpus_lines
 
 # DuckDB statement of the word rule, over a view ``corpus_lines``: one row per word
@@ -163,8 +163,10 @@ def corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent words with rank, count and share."""
-    return ops.top_words(ops.word_count(_rows(spark, tables_dir)), k)
+    """The k most frequent words with rank, count and share. The word counts are
+    stored once in the checkpoint folder, so the corpus is tokenized once for both
+    the top k and the total."""
+    return ops.top_words(materialize(spark, ops.word_count(_rows(spark, tables_dir))), k)
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
