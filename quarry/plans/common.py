@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,15 @@ def write_table(spark: SparkSession, df: DataFrame, job: str, name: str, run: st
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder, cutting its lineage, so
-    that later jobs that reuse it neither recompute it nor depend on lost executors."""
+    """Compute ``df`` once into a fresh table under the shared checkpoint folder and
+    return it read back, cutting its lineage: later jobs that reuse it neither
+    recompute it nor depend on executors that may be lost. (A reliable RDD checkpoint
+    of an unpersisted plan would compute it twice: once for the action, once to write
+    the files.) The table is never removed by this library."""
     ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    path = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/quarry-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(spark: SparkSession, side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

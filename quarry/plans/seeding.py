@@ -63,16 +63,25 @@ def seed_centers(
         raise ValueError("k must be a positive integer")
     seeds: list[tuple[int, int, list[float]]] = []
     if log is not None:
-        for r in range(k):
-            got = log.value(f"seed-{r:05d}")
-            if got is None:
-                break
-            seeds.append((r, int(got["point_id"]), [float(x) for x in got["features"]]))
+        drawn: dict[int, tuple[int, list[float]]] = {}
+        for step in log.steps():
+            if step.startswith("seeds-"):
+                for r, point_id, features in log.value(step):
+                    drawn[int(r)] = (int(point_id), [float(x) for x in features])
+        while len(seeds) < k and len(seeds) in drawn:
+            seeds.append((len(seeds), *drawn[len(seeds)]))
+    recorded = len(seeds)
 
     def record_seed(r: int, point_id: int, features: list[float]) -> None:
         seeds.append((r, point_id, features))
-        if log is not None:
-            log.record_value(f"seed-{r:05d}", {"point_id": point_id, "features": features}, background=True)
+
+    def record_pending() -> None:
+        # One marker for all seeds drawn since the last one; a crash redraws at most
+        # these rounds, with the same result.
+        nonlocal recorded
+        if log is not None and len(seeds) > recorded:
+            log.record_value(f"seeds-{len(seeds) - 1:05d}", [list(t) for t in seeds[recorded:]], background=True)
+            recorded = len(seeds)
 
     if not seeds:
         first = (
@@ -98,6 +107,7 @@ def seed_centers(
     for r in range(len(seeds), k):
         recent = [f for _, _, f in seeds[covered:]]
         if len(recent) >= snapshot_every:
+            record_pending()
             updated = _with_centers(snapshot, recent)
             if log is not None:
                 updated = log.record(f"mindist-{len(seeds) - 1:05d}", updated)
@@ -119,6 +129,7 @@ def seed_centers(
             break
         record_seed(r, int(drawn[0]["point_id"]), [float(x) for x in drawn[0]["features"]])
     snapshot.unpersist()
+    record_pending()
     if log is not None:
         log.flush()
     return seeds[:k]
