@@ -66,6 +66,20 @@ FROM ({WEIGHTED_POINTS_SQL}) p JOIN (
 
 PARSE_VECTORS_SQL = f"SELECT point_id, features FROM ({PARSED_VECTORS_SQL})"
 
+# Lines that are not one-space separated numbers are malformed; well-formed lines with
+# a NaN or infinite coordinate are non-finite.
+BAD_VECTOR_LINES_SQL = f"""
+WITH r AS (
+    SELECT dataset, point_id, line, regexp_full_match(rtrim(line, ' '), '{vec.WELL_FORMED_LINE}') AS well_formed
+    FROM vector_lines
+)
+SELECT dataset, point_id, line,
+       CASE WHEN NOT well_formed THEN 'malformed'
+            WHEN NOT list_bool_and(list_transform(TRY_CAST(string_split(rtrim(line, ' '), ' ') AS DOUBLE[]),
+                                                  lambda x: isfinite(x))) THEN 'nonfinite' END AS reason
+FROM r WHERE reason IS NOT NULL
+"""
+
 READ_VECTORS_SQL = f"""
 SELECT point_id, (unnest(generate_series(0, len(features) - 1)))::INTEGER AS dim, unnest(features) AS x
 FROM ({PARSED_VECTORS_SQL})
@@ -178,6 +192,13 @@ def validate_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(spark, vec.validate_vector_lines(lines), "validate_vector_lines", "report", run)
 
 
+def bad_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every dataset that clustering cannot use: dataset, point_id, line
+    and reason (malformed or nonfinite). It is the quarantine that
+    ``validate_vector_lines`` stores, as rows a caller can inspect or repair."""
+    return vec.bad_vector_lines(vector_lines(spark, tables_dir))
+
+
 def weighted_points(spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
     """point_id, weight, dim, x of the validated weighted point set."""
     points, _ = load_points(spark, tables_dir, dataset)

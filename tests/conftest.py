@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("corpus_lines", "number_lines", "vector_lines", "point_weights", "center_sets")
+RAW_TABLES = ("corpus_lines", "number_lines", "vector_lines", "point_weights", "center_sets", "lineitem")
 
 
 @pytest.fixture(scope="session")

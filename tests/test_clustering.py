@@ -211,6 +211,7 @@ def test_bad_centers_are_rejected(spark):
     [
         ("parse_vectors", "PARSE_VECTORS_SQL"),
         ("read_vectors", "READ_VECTORS_SQL"),
+        ("bad_vector_lines", "BAD_VECTOR_LINES_SQL"),
         ("weighted_points", "WEIGHTED_POINTS_ROWS_SQL"),
         ("center_distances", "CENTER_DISTANCES_SQL"),
         ("assign_clusters", "ASSIGN_CLUSTERS_SQL"),

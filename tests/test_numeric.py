@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,28 @@ def test_profiles_against_numpy(spark):
     assert [(r["file_name"], r["token"]) for r in quarantine] == [("bad.txt", "3.4.5")]
 
 
+def test_invalid_number_tokens_job_on_built_table(spark, tmp_path):
+    # Made-up number files: malformed tokens of several kinds, a null line and a
+    # no-break space glued to a digit.
+    files = {
+        "a.txt": ["1 2,5 3", None, "n/a\t4"],
+        "b.txt": ["7 8", " 3.4.5 \u00a09"],
+        "c.txt": [""],
+    }
+    folder = tmp_path / "tables"
+    lines(spark, files).coalesce(1).write.parquet(str(folder / "number_lines.parquet"))
+    got = numeric_jobs.invalid_number_tokens(spark, str(folder))
+    assert sorted((r["file_name"], r["line_no"], r["pos"], r["token"]) for r in got.collect()) == [
+        ("a.txt", 1, 1, "2,5"),
+        ("a.txt", 3, 0, "n/a"),
+        ("b.txt", 2, 0, "3.4.5"),
+        ("b.txt", 2, 1, "\u00a09"),
+    ]
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW number_lines AS SELECT * FROM read_parquet('{folder}/number_lines.parquet/*.parquet')")
+    assert same_rows(got, con.execute(numeric_jobs.INVALID_NUMBER_TOKENS_SQL).fetchall())
+
+
 def test_merge_statistics_equals_one_pass(spark):
     rng = np.random.default_rng(3)
     files = {f"f{i}.txt": [" ".join(f"{x:.5g}" for x in rng.normal(i, 2 + i, 9)) for _ in range(4)] for i in range(4)}
@@ -130,6 +153,8 @@ def test_merge_statistics_equals_one_pass(spark):
         ("numeric_profile_file", "NUMERIC_PROFILE_FILE_SQL"),
         ("normalize_by_max", "NORMALIZE_BY_MAX_SQL"),
         ("squared_deviations", "SQUARED_DEVIATIONS_SQL"),
+        ("invalid_number_tokens", "INVALID_NUMBER_TOKENS_SQL"),
+        ("column_profile", "COLUMN_PROFILE_SQL"),
     ],
 )
 def test_number_jobs_match_duckdb(spark, out_dir, small_dir, duck, job, sql):
@@ -161,4 +186,5 @@ def test_column_operators_against_numpy(spark):
     squared = dict(map(tuple, ops.squared_deviations_column(df, "v", ["id"]).collect()))
     assert squared[0] == pytest.approx((3.0 / m - mean / m) ** 2)
     empty = spark.createDataFrame([], "v double")
-    assert tuple(ops.column_profile(empty, "v").collect()[0]) == (None, None, None)
+    assert tuple(ops.column_profile(empty, "v").collect()[0]) == (0, None, None, None)
+    assert row["n_values"] == len(x)
