@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
 from quarry.functions.vectors import distances_to, nearest_center_of
-from quarry.plans.common import materialize
+from quarry.plans.common import materialize, with_scalars
 
 Centers = Sequence[tuple[int, Sequence[float]]]
 
@@ -199,7 +199,7 @@ def seeding_scores(spark: SparkSession, points: DataFrame, centers: Centers) ->
         ),
     )
     total = scored.agg(F.sum("mass").alias("total_mass"))
-    return scored.crossJoin(total).select(
+    return with_scalars(scored, total).select(
         "point_id", "distance", "mass", F.try_divide(F.col("mass"), F.col("total_mass")).alias("probability")
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import line_words, text_lines, text_words, utf16_length, utf16_order_key
+from quarry.plans.common import with_scalars
 
 
 def _cols(keys: Sequence[str]) -> list[Column]:
@@ -124,7 +125,7 @@ def avg_distinct_word_length(word_counts: DataFrame) -> DataFrame:
 def text_statistics(rows: DataFrame, word_counts: DataFrame) -> DataFrame:
     """One row: n_rows, n_tokens, vocabulary_size, avg_distinct_word_length."""
     n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
-    return n_rows.crossJoin(vocabulary_statistics(word_counts))
+    return with_scalars(n_rows, vocabulary_statistics(word_counts))
 
 
 def word_count_by_corpus(rows: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def top_words(word_counts: DataFrame, k: int = 100) -> DataFrame:
     top = word_counts.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     total = word_counts.agg(F.sum("n").alias("total"))
-    return ranked.crossJoin(total).select(
+    return with_scalars(ranked, total).select(
         "rank", "word", "n", (F.col("n") / F.col("total")).alias("share")
     )
 

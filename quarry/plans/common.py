@@ -40,6 +40,13 @@ def broadcast_if_small(spark: SparkSession, side: DataFrame, max_rows: int = BRO
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of ``one_row``, a global aggregate of exactly one row, to
+    every row of ``df``. That row is broadcast to the tasks, so ``df`` is not shuffled
+    and no row meets anything but the one aggregate row."""
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def spread_input(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
     """``df`` hash-spread by ``key`` over as many partitions as the cluster has cores,
     but only when its scan yields fewer: a table stored in one large row group is

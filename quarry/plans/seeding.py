@@ -48,7 +48,7 @@ def seed_centers(
     k: int,
     seed: int,
     log: ProgressLog | None = None,
-    snapshot_every: int = 4,
+    snapshot_every: int = 8,
 ) -> list[tuple[int, int, list[float]]]:
     """Draw up to ``k`` seeds from ``points`` (point_id, weight, features); returns
     ``(round, point_id, features)`` in draw order. Fewer than k come back only when no
@@ -57,7 +57,11 @@ def seed_centers(
     The running distances live in a snapshot table that is rewritten every
     ``snapshot_every`` rounds (to the progress log, else to the session's checkpoint
     folder); in between, each round folds the few centers drawn since the snapshot
-    into one projection, so plans stay small however large k is.
+    into one projection, so plans stay small however large k is. A snapshot rewrites
+    every point with its coordinates, while folding a few more centers into a pass
+    costs little next to reading the points, so the interval trades one rewrite per
+    ``snapshot_every`` rounds against at most ``snapshot_every - 1`` centers folded
+    per pass (and refolded after a lost executor).
     """
     if k < 1:
         raise ValueError("k must be a positive integer")
