@@ -104,6 +104,13 @@ SELECT (row_number() OVER (ORDER BY n DESC, encode(word) ASC))::INTEGER AS rank,
 FROM wc ORDER BY n DESC, encode(word) ASC LIMIT 100
 """
 
+VOCABULARY_SIZE_SQL = f"SELECT vocabulary_size FROM ({TEXT_STATISTICS_SQL})"
+
+AVG_DISTINCT_WORD_LENGTH_SQL = f"SELECT avg_distinct_word_length AS avg_length FROM ({TEXT_STATISTICS_SQL})"
+
+# ingested_at as a plain timestamp in the session's zone, as Spark returns it.
+PREPARE_CORPUS_SQL = "SELECT line_id, corpus, line_no, text, ingested_at::TIMESTAMP AS ingested_at FROM corpus_lines"
+
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_input(spark, corpus_lines(spark, tables_dir), "line_id")
@@ -139,6 +146,25 @@ def word_count_partitioned(spark: SparkSession, tables_dir: str, partitions: int
     return ops.word_count_partitioned(_rows(spark, tables_dir), partitions)
 
 
+def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: vocabulary_size, the number of distinct words of the corpus."""
+    return ops.vocabulary_size(ops.word_count(_rows(spark, tables_dir)))
+
+
+def avg_distinct_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: avg_length, the mean UTF-16 length of the distinct words, each word
+    counted once whatever its frequency."""
+    return ops.avg_distinct_word_length(ops.word_count(_rows(spark, tables_dir)))
+
+
+def prepare_corpus(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The corpus rows, unchanged, spread evenly over ``partitions`` partitions (by
+    default the cluster's cores) and kept in memory and on local disk for the jobs
+    that follow; the caller unpersists the result when done."""
+    target = partitions or spark.sparkContext.defaultParallelism
+    return ops.prepare_corpus(corpus_lines(spark, tables_dir), target)
+
+
 def word_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTF-16 length of every distinct word: word, word_length."""
     return ops.word_lengths(ops.word_count(_rows(spark, tables_dir)))

@@ -155,6 +155,9 @@ def test_merge_statistics_equals_one_pass(spark):
         ("squared_deviations", "SQUARED_DEVIATIONS_SQL"),
         ("invalid_number_tokens", "INVALID_NUMBER_TOKENS_SQL"),
         ("column_profile", "COLUMN_PROFILE_SQL"),
+        ("column_max", "COLUMN_MAX_SQL"),
+        ("normalized_mean", "NORMALIZED_MEAN_SQL"),
+        ("normalized_stddev", "NORMALIZED_STDDEV_SQL"),
     ],
 )
 def test_number_jobs_match_duckdb(spark, out_dir, small_dir, duck, job, sql):
