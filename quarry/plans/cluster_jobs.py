@@ -267,14 +267,20 @@ def sample_weighted(
 
 
 def _stage_points(spark: SparkSession, tables_dir: str, job: str, dataset: str, weighted: bool, params: tuple):
-    points, dim = load_points(spark, tables_dir, dataset, weighted)
-    key = fingerprint(job, sorted(points.inputFiles()), dataset, weighted, params)
+    """Parse the dataset's lines and join their weights once, writing the rows with
+    their validity flags to the job's progress folder; then validate that stored copy
+    with one cheap scan. Seeding and refinement read only the stored copy."""
+    weights = point_weights(spark, tables_dir) if weighted else None
+    lines = spread_input(spark, vector_lines(spark, tables_dir), "point_id")
+    rows = vec.dataset_points(lines, weights, dataset)
+    key = fingerprint(job, sorted(rows.inputFiles()), dataset, weighted, params)
     log = ProgressLog(spark, job_dir(spark, job, key))
     staged = log.load("points")
     if staged is None:
         # Spread again: the weight join's partitions may have been coalesced.
-        staged = log.record("points", spread_input(spark, points, "point_id"))
-    return staged, dim, log
+        staged = log.record("points", spread_input(spark, rows, "point_id"))
+    dim = vec.check_points(vec.point_checks(staged).collect()[0].asDict(), dataset)
+    return staged.select("point_id", "weight", "features"), dim, log
 
 
 def seed_centers_job(
