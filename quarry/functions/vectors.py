@@ -84,6 +84,14 @@ def _nearest(matrix: np.ndarray, coords: np.ndarray) -> tuple[np.ndarray, np.nda
     return where, best
 
 
+def nearest_distances(matrix: np.ndarray, coords: np.ndarray) -> np.ndarray:
+    """Distance from every row of ``matrix`` to the nearest row of ``coords``, computed
+    with the same additions in the same order as the column functions below, so the
+    numbers are identical to theirs. For a few rows held by the driver."""
+    _, best = _nearest(np.asarray(matrix, dtype=np.float64), np.asarray(coords, dtype=np.float64))
+    return np.sqrt(best)
+
+
 def _center_matrix(centers) -> tuple[np.ndarray, np.ndarray]:
     ordered = sorted((int(cid), [float(x) for x in c]) for cid, c in centers)
     ids = np.array([cid for cid, _ in ordered], dtype=np.int64)

@@ -3,9 +3,11 @@
 Seeding (Arthur and Vassilvitskii, 2007, on plain distance): round 0 draws a point
 uniformly; round r draws a point with probability weight x distance to the nearest
 center drawn so far, using the hash-keyed draw of ``quarry.functions.sampling``. Each
-round is one pass over the points that folds the newest center into a running
-``min_dist`` column, so seeding costs O(n * k * d) in k jobs; only the drawn point
-reaches the driver.
+pass over the points folds the newest centers into a running ``min_dist`` column and
+draws the next round exactly; it also returns a few candidates that let the driver
+settle the following rounds exactly without another pass (see ``seed_centers``).
+Seeding costs O(n * k * d) arithmetic in about k / 8 passes when most draws check
+out; only the drawn points and the candidates reach the driver.
 
 Refinement moves every center to the weighted mean of its points and keeps a step
 only if the k-median cost strictly falls. One pass over the points gives both the
@@ -21,12 +23,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
-from quarry.functions.vectors import min_distance_to
+from quarry.functions.vectors import min_distance_to, nearest_distances
 from quarry.operators.clustering import Centers, cluster_sums, step_from_sums
 from quarry.plans.common import materialize
 from quarry.sources.progress import ProgressLog
@@ -42,6 +45,58 @@ def _with_centers(state: DataFrame, centers: list[list[float]]) -> DataFrame:
     return state.withColumn("min_dist", F.least(F.col("min_dist"), nearest))
 
 
+# Rounds one pass over the points can settle, and the mean number of candidates per
+# later round that it returns to check them.
+BATCH_ROUNDS = 8
+CANDIDATES_PER_ROUND = 32
+
+
+def _seeding_pass(current: DataFrame, seed: int, r: int, later: list[int], threshold: float | None):
+    """One aggregation over the points (with ``mass``): the total mass, the exact draw
+    of round ``r`` (smallest key, ties to the smaller point_id, points of mass 0
+    excluded) and, for the rounds ``later``, the candidates: point_id, weight,
+    min_dist, features and E of each later round."""
+    mass = F.col("mass")
+    positive = mass > 0
+    key = F.when(positive, F.struct((draw_key(seed, r, F.col("point_id")) / mass).alias("key"), F.col("point_id")))
+    aggs = [
+        F.sum(mass).alias("total_mass"),
+        F.min_by(F.struct("point_id", "features"), key).alias("draw"),
+    ]
+    if later:
+        exps = [f"e{i}" for i in range(len(later))]
+        current = current.select(
+            "*", *[draw_key(seed, q, F.col("point_id")).alias(e) for q, e in zip(later, exps)]
+        )
+        below = F.least(*[F.col(e) / mass for e in exps]) if len(exps) > 1 else F.col(exps[0]) / mass
+        candidate = F.struct("point_id", "weight", "min_dist", "features", F.array(*exps).alias("exps"))
+        aggs.append(F.collect_list(F.when(positive & (below < F.lit(threshold)), candidate)).alias("candidates"))
+    return current.agg(*aggs).collect()[0]
+
+
+def _certain_draws(candidates, later: list[int], threshold: float, drawn: list[float]):
+    """Replay the rounds ``later`` on the candidates, ``drawn`` being the center just
+    drawn; yield ``(round, point_id, features)`` for each round whose draw is certain
+    and stop at the first that is not."""
+    if not candidates:
+        return
+    ids = np.array([int(c["point_id"]) for c in candidates], dtype=np.int64)
+    weights = np.array([float(c["weight"]) for c in candidates])
+    coords = np.array([[float(x) for x in c["features"]] for c in candidates])
+    exps = np.array([[float(e) for e in c["exps"]] for c in candidates])
+    dist = np.minimum(np.array([float(c["min_dist"]) for c in candidates]), nearest_distances(coords, [drawn]))
+    for j, q in enumerate(later):
+        mass = weights * dist
+        usable = mass > 0
+        keys = np.full(len(ids), np.inf)
+        keys[usable] = exps[usable, j] / mass[usable]
+        best = np.lexsort((ids, keys))[0]
+        if not (usable[best] and keys[best] < threshold):
+            return
+        yield q, int(ids[best]), coords[best].tolist()
+        dist = np.minimum(dist, nearest_distances(coords, coords[best:best + 1]))
+
+
 def seed_centers(
     spark: SparkSession,
     points: DataFrame,
@@ -49,6 +104,8 @@ def seed_centers(
     seed: int,
     log: ProgressLog | None = None,
     snapshot_every: int = 8,
+    batch_rounds: int = BATCH_ROUNDS,
+    candidates_per_round: int = CANDIDATES_PER_ROUND,
 ) -> list[tuple[int, int, list[float]]]:
     """Draw up to ``k`` seeds from ``points`` (point_id, weight, features); returns
     ``(round, point_id, features)`` in draw order. Fewer than k come back only when no
@@ -62,9 +119,26 @@ def seed_centers(
     costs little next to reading the points, so the interval trades one rewrite per
     ``snapshot_every`` rounds against at most ``snapshot_every - 1`` centers folded
     per pass (and refolded after a lost executor).
+
+    One pass can settle up to ``batch_rounds`` rounds. Round r's key of a point is
+    E / (weight x distance), where E = -ln(u) depends only on the seed, round and
+    point, and the distance only falls as centers are added. So the key computed from
+    this pass's distances is a lower bound of the key in any later round. The pass
+    draws round r exactly (smallest key) and also returns the total mass and every
+    point whose lower bound for one of the next rounds is below
+    T = ``candidates_per_round`` / (total mass of the previous pass): on average at
+    most that many points per round, as the mass never grows. The driver then replays
+    those rounds on the candidates alone, with exact keys against the centers drawn in
+    the batch. A round's best candidate is the true draw when its key is below T,
+    because every other point's key is at least its bound, which is at least T. The
+    first round that fails this check starts the next pass. The arithmetic is the
+    same as in the pass (E comes from Spark; distances use the same numpy kernel), so
+    the seeds equal those of one pass per round, whatever ``batch_rounds`` is.
     """
     if k < 1:
         raise ValueError("k must be a positive integer")
+    if batch_rounds < 1 or candidates_per_round < 1:
+        raise ValueError("batch_rounds and candidates_per_round must be positive integers")
     seeds: list[tuple[int, int, list[float]]] = []
     if log is not None:
         drawn: dict[int, tuple[int, list[float]]] = {}
@@ -108,7 +182,9 @@ def seed_centers(
                 break
     snapshot = snapshot.persist(StorageLevel.MEMORY_AND_DISK)
 
-    for r in range(len(seeds), k):
+    total_mass = None  # sum of weight x distance at the latest pass; never grows later
+    while len(seeds) < k:
+        r = len(seeds)
         recent = [f for _, _, f in seeds[covered:]]
         if len(recent) >= snapshot_every:
             record_pending()
@@ -122,16 +198,17 @@ def seed_centers(
         current = _with_centers(snapshot, recent).withColumn(
             "mass", F.col("weight").cast("double") * F.col("min_dist")
         )
-        key = F.when(F.col("mass") > 0, draw_key(seed, r, F.col("point_id"), F.col("mass")))
-        drawn = (
-            current.select("point_id", "features", key.alias("key"))
-            .orderBy(F.col("key").asc_nulls_last(), "point_id")
-            .limit(1)
-            .collect()
-        )
-        if not drawn or drawn[0]["key"] is None:
+        later = list(range(r + 1, min(k, r + batch_rounds))) if total_mass else []
+        threshold = candidates_per_round / total_mass if later else None
+        result = _seeding_pass(current, seed, r, later, threshold)
+        total_mass = result["total_mass"]
+        if result["draw"] is None:
             break
-        record_seed(r, int(drawn[0]["point_id"]), [float(x) for x in drawn[0]["features"]])
+        features = [float(x) for x in result["draw"]["features"]]
+        record_seed(r, int(result["draw"]["point_id"]), features)
+        if later:
+            for q, point_id, coords in _certain_draws(result["candidates"], later, threshold, features):
+                record_seed(q, point_id, coords)
     snapshot.unpersist()
     record_pending()
     if log is not None:

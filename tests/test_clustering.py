@@ -155,6 +155,27 @@ def test_seeding_matches_a_brute_force_draw_and_resumes(spark, out_dir, tmp_path
     assert part == fresh[:3] and resumed == fresh
 
 
+@pytest.mark.parametrize("batch_rounds, candidates", [(8, 32), (8, 1), (3, 2), (20, 4)])
+def test_batched_seeding_draws_what_one_pass_per_round_draws(spark, batch_rounds, candidates):
+    # Made-up points on a small grid: many duplicates and distance ties, weights 0 to 3
+    # (so some points never have mass) and more rounds than distinct points.
+    rng = np.random.default_rng(11)
+    coords = [[float(rng.integers(0, 4)), float(rng.integers(0, 3))] for _ in range(200)]
+    weights = [int(w) for w in rng.integers(0, 4, 200)]
+    pts = points(spark, coords, weights)
+    plain = seeding.seed_centers(spark, pts, 15, 7, batch_rounds=1)
+    batched = seeding.seed_centers(spark, pts, 15, 7, batch_rounds=batch_rounds, candidates_per_round=candidates)
+    assert batched == plain
+    # After the uniform first draw, only distinct coordinates of positive weight can
+    # still have mass.
+    first = plain[0][2]
+    assert len(plain) == 1 + len({tuple(c) for c, w in zip(coords, weights) if w > 0 and c != first})
+    spread = points(spark, rng.normal(0, 5, (300, 3)).tolist(), [int(w) for w in rng.integers(1, 6, 300)])
+    assert seeding.seed_centers(spark, spread, 40, 3, batch_rounds=batch_rounds, candidates_per_round=candidates) == (
+        seeding.seed_centers(spark, spread, 40, 3, batch_rounds=1)
+    )
+
+
 def _numpy_refine(x, w, centers, iterations):
     def sums(c):
         d = np.linalg.norm(x[:, None, :] - c[None, :, :], axis=2)
