@@ -103,7 +103,7 @@ def seed_centers(
     k: int,
     seed: int,
     log: ProgressLog | None = None,
-    snapshot_every: int = 8,
+    snapshot_every: int = 24,
     batch_rounds: int = BATCH_ROUNDS,
     candidates_per_round: int = CANDIDATES_PER_ROUND,
 ) -> list[tuple[int, int, list[float]]]:
