@@ -240,7 +240,9 @@ def _pass(spark: SparkSession, points: DataFrame, centers: Centers, log: Progres
             return [dict(zip(SUMS_FIELDS, r)) for r in stored]
     sums = [r.asDict() for r in cluster_sums(spark, points, centers).collect()]
     if log is not None:
-        log.record_value(step, [[r[f] for f in SUMS_FIELDS] for r in sums])
+        # Written while the next pass runs; a step whose marker is missing after a
+        # crash is simply computed again, with the same sums.
+        log.record_value(step, [[r[f] for f in SUMS_FIELDS] for r in sums], background=True)
     return sums
 
 
@@ -268,5 +270,7 @@ def refine(
         if not kept:
             break
         candidate = following
+    if log is not None:
+        log.flush()
     result.centers = current
     return result
