@@ -154,8 +154,9 @@ def seed_centers(
         seeds.append((r, point_id, features))
 
     def record_pending() -> None:
-        # One marker for all seeds drawn since the last one; a crash redraws at most
-        # these rounds, with the same result.
+        # One marker, written in the background, for the seeds drawn since the last
+        # one (those of one pass); a crash redraws at most these rounds, with the same
+        # result.
         nonlocal recorded
         if log is not None and len(seeds) > recorded:
             log.record_value(f"seeds-{len(seeds) - 1:05d}", [list(t) for t in seeds[recorded:]], background=True)
@@ -209,6 +210,7 @@ def seed_centers(
         if later:
             for q, point_id, coords in _certain_draws(result["candidates"], later, threshold, features):
                 record_seed(q, point_id, coords)
+        record_pending()
     snapshot.unpersist()
     record_pending()
     if log is not None:
