@@ -1,7 +1,8 @@
 """Properties that must hold for any input: word counts agree with a plain Python
-count whatever the bucket or partition count, normalized statistics do not change
-when every number is scaled by the same positive factor, and a point of weight w
-moves centroids exactly as w copies of it do."""
+count whatever the bucket or partition count; normalized statistics do not change
+when every number is scaled by the same positive factor; a point of weight w moves
+centroids exactly as w copies of it do; and seeding that settles several rounds per
+pass draws exactly the seeds of one pass per round."""
 
 from __future__ import annotations
 
@@ -17,6 +18,7 @@ from hypothesis import strategies as st
 from quarry.operators import clustering as cl
 from quarry.operators import numeric as num
 from quarry.operators import text as txt
+from quarry.plans import seeding
 
 SPARK_SETTINGS = settings(
     max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
@@ -113,3 +115,22 @@ def test_a_weight_acts_as_that_many_copies(spark, coords, weights):
     assert got.keys() == expected.keys()
     for key, (w, x) in expected.items():
         assert got[key][0] == w and got[key][1] == pytest.approx(x, rel=1e-12, abs=1e-12)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    coords=st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=40),
+    weights=st.lists(st.integers(0, 3), min_size=40, max_size=40),
+    k=st.integers(1, 12),
+    seed=st.integers(0, 10_000),
+    batch_rounds=st.integers(2, 10),
+    candidates=st.integers(1, 8),
+)
+def test_batched_seeding_equals_one_pass_per_round(spark, coords, weights, k, seed, batch_rounds, candidates):
+    rows = [(i, w, [float(a), float(b)]) for i, ((a, b), w) in enumerate(zip(coords, weights))]
+    pts = spark.createDataFrame(rows, POINTS)
+    plain = seeding.seed_centers(spark, pts, k, seed, batch_rounds=1)
+    batched = seeding.seed_centers(spark, pts, k, seed, batch_rounds=batch_rounds, candidates_per_round=candidates)
+    assert batched == plain
+    drawn = [p for _, p, _ in plain]
+    assert len(drawn) == len(set(drawn)) <= k
