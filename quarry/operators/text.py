@@ -195,18 +195,30 @@ def document_token_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_vocabulary_size(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+# Word-hash slices whose sketches are built apart and then merged, so that a corpus
+# file holding a large share of all rows is sketched by many tasks, not one.
+SKETCH_SLICES = 64
+
+
+def approx_vocabulary_size(rows: DataFrame, lg_config_k: int = 14, slices: int = SKETCH_SLICES) -> DataFrame:
     """Estimated distinct words per corpus file plus one row (corpus null) for all.
 
-    One HyperLogLog sketch is built per corpus in a single aggregation; the overall
-    estimate is the union of those sketches, so the words are shuffled once. The
-    relative standard error is about 1.04 / sqrt(2^lg_config_k) (0.8% at 14). Sketch
-    inputs carry a one-character prefix because the sketch ignores empty strings and
-    "" is a word. Copies and row order cannot change a sketch.
+    HyperLogLog sketches are built per corpus and word-hash slice (partial sketches
+    inside each task, merged per slice), then the ``slices`` sketches of a corpus are
+    unioned; the overall estimate is the union of the corpus sketches. A union is the
+    register-wise maximum, so slicing changes nothing in the estimate's accuracy while
+    it spreads a hot corpus over ``slices`` reducers. The relative standard error is
+    about 1.04 / sqrt(2^lg_config_k) (0.8% at 14). Sketch inputs carry a one-character
+    prefix because the sketch ignores empty strings and "" is a word. Copies and row
+    order cannot change a sketch.
     """
-    sketches = words(rows, ["corpus"]).groupBy("corpus").agg(
-        F.hll_sketch_agg(F.concat(F.lit("w"), F.col("word")), lg_config_k).alias("sketch")
+    if slices < 1:
+        raise ValueError("slices must be a positive integer")
+    item = F.concat(F.lit("w"), F.col("word"))
+    sliced = words(rows, ["corpus"]).groupBy("corpus", F.pmod(F.xxhash64("word"), F.lit(slices)).alias("slice")).agg(
+        F.hll_sketch_agg(item, lg_config_k).alias("sketch")
     )
+    sketches = sliced.groupBy("corpus").agg(F.hll_union_agg("sketch").alias("sketch"))
     per_corpus = sketches.select(
         "corpus", F.hll_sketch_estimate("sketch").cast("long").alias("approx_vocabulary_size")
     )
