@@ -386,7 +386,7 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("n_dim").alias("min_dim"),
         F.max("n_dim").alias("max_dim"),
     )
-    judged = per_set.join(F.broadcast(checks), "dataset", "left").withColumn(
+    classified = per_set.join(F.broadcast(checks), "dataset", "left").withColumn(
         "status",
         F.when(
             F.col("min_dim").isNull() | (F.col("n_malformed") > 0) | (F.col("n_nonfinite") > 0) | (F.col("min_dim") != F.col("max_dim")),
@@ -398,7 +398,7 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .otherwise(F.lit("ok")),
     ).persist()
-    ok_sets = judged.where(F.col("status") == "ok").select("set_id", "dataset")
+    ok_sets = classified.where(F.col("status") == "ok").select("set_id", "dataset")
     n_center_rows = sets.join(ok_sets, ["set_id", "dataset"]).count()
     if n_center_rows > MAX_CENTER_ROWS:
         raise ValueError(f"{n_center_rows} stored centers exceed the {MAX_CENTER_ROWS} this job scores at once")
@@ -418,6 +418,6 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(set_id).alias("set_id"), F.col(f"c{i}").alias("cost")) for i, (set_id, _) in enumerate(scored)])
         )
         costs = costs.unionByName(avgs.select(stack.alias("s")).select("s.set_id", "s.cost"))
-    return judged.join(costs, "set_id", "left").select(
+    return classified.join(costs, "set_id", "left").select(
         "set_id", "dataset", "k", "status", F.when(F.col("status") == "ok", F.col("cost")).alias("cost")
     )

@@ -84,7 +84,7 @@ def test_assignment_ties_go_to_the_smallest_cluster(spark):
     assert sorted(map(tuple, got)) == [(0, 0, 5.0), (1, 0, 0.0), (2, 1, 0.0)]
 
 
-def test_contract_examples(spark):
+def test_small_worked_examples(spark):
     cost = cl.kmedian_cost(spark, points(spark, [1, 3], [7, 0]), [(0, [0.0])]).collect()[0]
     assert (cost["n_points"], cost["cost"]) == (2, 2.0)
 
