@@ -315,11 +315,17 @@ def refine_trace(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_SET
     )
 
 
-def _cluster(spark, tables_dir, job, dataset, k, iterations, seed, weighted):
+def _clustering(spark, tables_dir, job, dataset, k, iterations, seed, weighted):
+    """Staged points and the refinement result of the clustering program; resumable
+    from the job's progress log."""
     points, _, log = _stage_points(spark, tables_dir, job, dataset, weighted, (k, iterations, seed))
     seeds = seed_centers(spark, points, k, seed, log)
     centers = [(r, f) for r, _, f in seeds]
-    result = refine(spark, points, centers, iterations, log)
+    return points, refine(spark, points, centers, iterations, log)
+
+
+def _cluster(spark, tables_dir, job, dataset, k, iterations, seed, weighted):
+    _, result = _clustering(spark, tables_dir, job, dataset, k, iterations, seed, weighted)
     rows = [(cid, j, x, result.start_cost, result.final_cost) for cid, j, x in _rows_per_dim(result.centers)]
     return write_table(spark, spark.createDataFrame(rows, RESULT_SCHEMA), job, "centers")
 
@@ -332,6 +338,19 @@ def cluster_points(
     return _cluster(spark, tables_dir, "cluster_points", dataset, k, iterations, seed, False)
 
 
+def cluster_points_assignments(
+    spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET, k: int = 50, iterations: int = 3, seed: int = 42
+) -> DataFrame:
+    """The clustering itself: the final center of every point after the clustering
+    program with unit weights (point_id, cluster_id, distance), published as a table.
+    It shares ``cluster_points``' progress, so after that job it only adds one
+    assignment pass over the stored points."""
+    points, result = _clustering(spark, tables_dir, "cluster_points", dataset, k, iterations, seed, False)
+    return write_table(
+        spark, cl.assign_clusters(spark, points, result.centers), "cluster_points_assignments", "assignments"
+    )
+
+
 def cluster_points_weighted(
     spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET, k: int = 50, iterations: int = 3, seed: int = 42
 ) -> DataFrame:

@@ -267,3 +267,20 @@ def test_cluster_points_lowers_or_keeps_the_cost(spark, out_dir, small_dir):
     assert len({r["cluster_id"] for r in rows}) == 5
     again = cluster_jobs.cluster_points(spark, small_dir, k=5, iterations=3).collect()
     assert normalized(again) == normalized(rows)
+
+
+def test_cluster_points_assignments_use_the_final_centers(spark, out_dir, small_dir):
+    rows = cluster_jobs.cluster_points(spark, small_dir, k=5, iterations=2).collect()
+    centers = {}
+    for r in rows:
+        centers.setdefault(r["cluster_id"], {})[r["dim"]] = r["x"]
+    ids = sorted(centers)
+    c = np.array([[centers[i][j] for j in sorted(centers[i])] for i in ids])
+    pts = {r["point_id"]: r["features"] for r in cluster_jobs.parse_vectors(spark, small_dir).collect()}
+    got = {r["point_id"]: (r["cluster_id"], r["distance"]) for r in
+           cluster_jobs.cluster_points_assignments(spark, small_dir, k=5, iterations=2).collect()}
+    assert got.keys() == pts.keys()
+    for pid, f in pts.items():
+        d = np.linalg.norm(c - np.array(f), axis=1)
+        assert got[pid][0] == ids[int(d.argmin())] and got[pid][1] == pytest.approx(d.min(), rel=1e-9)
+    assert np.mean([d for _, d in got.values()]) == pytest.approx(rows[0]["cost_after"], rel=1e-9)
