@@ -153,3 +153,30 @@ def distances_to(centers) -> Callable[[Column], Column]:
         return pd.Series(values, dtype=object)
 
     return all_distances
+
+
+def nearest_distance_by_set(sets) -> Callable[[Column, Column], Column]:
+    """A column function of (group, vector) giving struct ``s0, s1, ...``: field i is
+    the distance from the vector to the nearest center of the i-th given
+    ``(group, centers)`` set when the row's group is that set's and the vector is
+    finite and as long as its centers, else null. One Arrow pass serves every set, so
+    a table holding several groups is read once for all of them."""
+    prepared = [(group, _center_matrix(centers)[1]) for group, centers in sets]
+    fields = ", ".join(f"s{i}: double" for i in range(len(prepared)))
+
+    @F.pandas_udf(f"struct<{fields}>")
+    def by_set(groups: pd.Series, features: pd.Series) -> pd.DataFrame:
+        out = {}
+        for i, (group, coords) in enumerate(prepared):
+            column = pd.array([pd.NA] * len(features), dtype="Float64")
+            rows = np.flatnonzero((groups == group).to_numpy())
+            if len(rows):
+                ok, matrix = _usable(features.iloc[rows].reset_index(drop=True), coords.shape[1])
+                if ok.any():
+                    _, best = _nearest(matrix, coords)
+                    column[rows[ok]] = np.sqrt(best)
+            out[f"s{i}"] = column
+        return pd.DataFrame(out)
+
+    return by_set
+

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
+from quarry.functions.vectors import nearest_distance_by_set
 from quarry.operators import vectors as vec
 from quarry.plans.common import spread_input, write_table
 from quarry.plans.seeding import refine, seed_centers
@@ -384,12 +385,18 @@ def cluster_points_k_sweep(
 # Most center rows ``center_set_costs`` brings to the driver to score; the table of
 # stored center sets does not grow with the data.
 MAX_CENTER_ROWS = 1_000_000
+# Center sets scored in one pass over the points.
+SETS_PER_PASS = 256
 
 
 def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every stored center set on its own dataset: set_id, dataset, k, status
-    (ok, bad_points or bad_centers), cost. Each dataset's points are read once and
-    one aggregation computes the cost of all its usable sets."""
+    (ok, bad_points or bad_centers), cost.
+
+    The points are read once for up to ``SETS_PER_PASS`` sets: one Arrow-batched
+    function gives every point its distance to the nearest center of each set of its
+    own dataset, and one aggregation by dataset yields both the checks that decide the
+    status and the mean distance (the k-median cost) of every set."""
     sets = center_sets(spark, tables_dir).dropDuplicates(["set_id", "cluster_id"])
     per_set = sets.groupBy("set_id").agg(
         F.first("dataset").alias("dataset"),
@@ -398,14 +405,44 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.size("center")).alias("max_len"),
         F.count_if(~F.forall("center", lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))).alias("n_bad_centers"),
     )
+    n_center_rows = sets.count()
+    if n_center_rows > MAX_CENTER_ROWS:
+        raise ValueError(f"{n_center_rows} stored centers exceed the {MAX_CENTER_ROWS} this job scores at once")
+    consistent = per_set.where((F.col("min_len") == F.col("max_len")) & (F.col("n_bad_centers") == 0)).select("set_id")
+    scored = [
+        (r["set_id"], r["dataset"], sorted((int(c[0]), [float(x) for x in c[1]]) for c in r["centers"]))
+        for r in sets.join(consistent, "set_id")
+        .groupBy("set_id")
+        .agg(
+            F.first("dataset").alias("dataset"),
+            F.collect_list(F.struct(F.col("cluster_id").cast("int"), F.col("center").cast("array<double>"))).alias("centers"),
+        )
+        .orderBy("set_id")
+        .collect()
+    ]
     rows = vec.vector_rows(vector_lines(spark, tables_dir))
-    checks = rows.groupBy("dataset").agg(
+    checks = [
         F.count_if(~F.col("well_formed")).alias("n_malformed"),
         F.count_if(F.col("well_formed") & ~F.col("finite")).alias("n_nonfinite"),
         F.min("n_dim").alias("min_dim"),
         F.max("n_dim").alias("max_dim"),
+    ]
+    chunks = [scored[i:i + SETS_PER_PASS] for i in range(0, len(scored), SETS_PER_PASS)] or [[]]
+    per_dataset = None
+    for n, chunk in enumerate(chunks):
+        scored_rows = rows
+        aggs = list(checks) if n == 0 else []
+        if chunk:
+            nearest = nearest_distance_by_set([(dataset, centers) for _, dataset, centers in chunk])
+            scored_rows = rows.withColumn("d", nearest(F.col("dataset"), F.col("features")))
+            aggs += [F.avg(f"d.s{i}").alias(f"cost_{n * SETS_PER_PASS + i}") for i in range(len(chunk))]
+        part = scored_rows.groupBy("dataset").agg(*aggs)
+        per_dataset = part if per_dataset is None else per_dataset.join(part, "dataset", "left")
+    cost = F.coalesce(
+        *[F.when(F.col("set_id") == F.lit(set_id), F.col(f"cost_{j}")) for j, (set_id, _, _) in enumerate(scored)],
+        F.lit(None).cast("double"),
     )
-    classified = per_set.join(F.broadcast(checks), "dataset", "left").withColumn(
+    classified = per_set.join(per_dataset, "dataset", "left").withColumn(
         "status",
         F.when(
             F.col("min_dim").isNull() | (F.col("n_malformed") > 0) | (F.col("n_nonfinite") > 0) | (F.col("min_dim") != F.col("max_dim")),
@@ -416,27 +453,7 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit("bad_centers"),
         )
         .otherwise(F.lit("ok")),
-    ).persist()
-    ok_sets = classified.where(F.col("status") == "ok").select("set_id", "dataset")
-    n_center_rows = sets.join(ok_sets, ["set_id", "dataset"]).count()
-    if n_center_rows > MAX_CENTER_ROWS:
-        raise ValueError(f"{n_center_rows} stored centers exceed the {MAX_CENTER_ROWS} this job scores at once")
-    by_dataset: dict[str, list[tuple[str, list]]] = {}
-    for r in sets.join(ok_sets, ["set_id", "dataset"]).groupBy("dataset", "set_id").agg(
-        F.collect_list(F.struct(F.col("cluster_id").cast("int"), F.col("center").cast("array<double>"))).alias("centers")
-    ).collect():
-        centers = [(int(c[0]), [float(x) for x in c[1]]) for c in r["centers"]]
-        by_dataset.setdefault(r["dataset"], []).append((r["set_id"], centers))
-    costs = spark.createDataFrame([], "set_id string, cost double")
-    for dataset, scored in sorted(by_dataset.items()):
-        points = rows.where(F.col("dataset") == F.lit(dataset))
-        avgs = points.agg(
-            *[F.avg(cl.nearest_center_of(centers)(F.col("features"))["distance"]).alias(f"c{i}") for i, (_, centers) in enumerate(scored)]
-        )
-        stack = F.explode(
-            F.array(*[F.struct(F.lit(set_id).alias("set_id"), F.col(f"c{i}").alias("cost")) for i, (set_id, _) in enumerate(scored)])
-        )
-        costs = costs.unionByName(avgs.select(stack.alias("s")).select("s.set_id", "s.cost"))
-    return classified.join(costs, "set_id", "left").select(
-        "set_id", "dataset", "k", "status", F.when(F.col("status") == "ok", F.col("cost")).alias("cost")
+    )
+    return classified.select(
+        "set_id", "dataset", "k", "status", F.when(F.col("status") == "ok", cost).alias("cost")
     )

@@ -255,6 +255,9 @@ def test_center_set_costs_flags_unusable_sets(spark, out_dir, small_dir):
     assert got["sensor-ragged"]["status"] in ("bad_points", "bad_centers") and got["sensor-ragged"]["cost"] is None
     ok = [s for s, r in got.items() if r["status"] == "ok"]
     assert ok
+    for set_id in ok:
+        cost = cluster_jobs.kmedian_cost(spark, small_dir, set_id).collect()[0]["cost"]
+        assert got[set_id]["cost"] == pytest.approx(cost, rel=1e-12)
     for set_id in ok:
         expected = cluster_jobs.kmedian_cost(spark, small_dir, set_id).collect()[0]["cost"]
         assert got[set_id]["cost"] == pytest.approx(expected)

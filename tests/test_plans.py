@@ -11,6 +11,7 @@ import io
 from quarry.operators import clustering as cl
 from quarry.operators import numeric as num
 from quarry.operators import text as txt
+from quarry.plans import cluster_jobs
 
 POINTS = "point_id bigint, weight bigint, features array<double>"
 
@@ -55,3 +56,9 @@ def test_scalars_are_broadcast_not_shuffled(spark):
     text = plan(num.squared_deviations_column(df, "v", ["id"]))
     assert "BroadcastNestedLoopJoin" in text or "BroadcastExchange" in text
     assert "SortMergeJoin" not in text and "CartesianProduct" not in text
+
+
+def test_center_set_costs_read_the_points_once(spark, small_dir):
+    text = plan(cluster_jobs.center_set_costs(spark, small_dir))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "vector_lines" in line]
+    assert len(scans) == 1
