@@ -10,7 +10,7 @@ squared coordinate differences in dimension order, so they give identical number
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -180,3 +180,18 @@ def nearest_distance_by_set(sets) -> Callable[[Column, Column], Column]:
 
     return by_set
 
+
+def running_nearest_distances(centers: Sequence[Sequence[float]]) -> Callable[[pd.Series], np.ndarray]:
+    """A function of a pandas Series of vectors giving the n x k matrix whose column j
+    is each vector's distance to the nearest of ``centers[0..j]``, computed as the
+    column functions above compute distances. For use inside ``mapInPandas``."""
+    coords = np.array([[float(x) for x in c] for c in centers], dtype=np.float64)
+
+    def running(features: pd.Series) -> np.ndarray:
+        if len(features) == 0:
+            return np.zeros((0, coords.shape[0]))
+        matrix = np.stack(features.to_numpy()).astype(np.float64)
+        return np.minimum.accumulate(np.sqrt(_squared_distances(matrix, coords)), axis=1)
+
+    return running
+

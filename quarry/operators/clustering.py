@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
-from quarry.functions.vectors import distances_to, nearest_center_of
+from quarry.functions.vectors import distances_to, nearest_center_of, running_nearest_distances
 from quarry.plans.common import materialize, with_scalars
 
 Centers = Sequence[tuple[int, Sequence[float]]]
@@ -222,3 +222,67 @@ def sample_weighted(scored: DataFrame, seed: int, round_no: int, mass_col: str =
         .limit(1)
         .select("point_id")
     )
+
+
+def seeding_trace(spark: SparkSession, points: DataFrame, seeds: Sequence[tuple[int, int, Sequence[float]]]) -> DataFrame:
+    """How seeding progressed, one row per drawn seed: round, point_id, total_mass
+    (sum of weight x distance to the nearest seed drawn before this round; null for
+    round 0), probability of the drawn point (its share of that mass; 1 / n for the
+    uniform round 0) and mean_distance (unweighted mean distance to the nearest
+    earlier seed, i.e. the k-median cost of the seeds before this round).
+
+    One pass: every Arrow batch of points is reduced to one row per round, and those
+    rows are summed per round, so no point-by-round rows are ever formed."""
+    ordered = sorted((int(r), int(pid), [float(x) for x in f]) for r, pid, f in seeds)
+    rounds = [r for r, _, _ in ordered]
+    drawn_ids = [pid for _, pid, _ in ordered]
+    running = running_nearest_distances([f for _, _, f in ordered])
+    k = len(ordered)
+
+    def per_batch(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            dist = running(pdf["features"])  # n x k: column j = distance to seeds 0..j
+            weights = pdf["weight"].to_numpy(dtype=np.float64)
+            ids = pdf["point_id"].to_numpy()
+            before = dist[:, :-1]  # round j + 1 sees seeds 0..j
+            mass = weights[:, None] * before
+            drawn = np.array([mass[ids == drawn_ids[j + 1], j].sum() for j in range(k - 1)])
+            yield pd.DataFrame(
+                {
+                    "pos": np.arange(1, k, dtype=np.int32),
+                    "total_mass": mass.sum(axis=0),
+                    "drawn_mass": drawn,
+                    "sum_distance": before.sum(axis=0),
+                    "n_points": np.full(k - 1, len(pdf), dtype=np.int64),
+                }
+            )
+
+    n_points = points.count()
+    first = spark.createDataFrame(
+        [(rounds[0], drawn_ids[0], None, 1.0 / n_points if n_points else None, None)],
+        "round int, point_id bigint, total_mass double, probability double, mean_distance double",
+    )
+    if k == 1:
+        return first
+    schema = "pos int, total_mass double, drawn_mass double, sum_distance double, n_points bigint"
+    sums = points.select("point_id", "weight", "features").mapInPandas(per_batch, schema).groupBy("pos").agg(
+        F.sum("total_mass").alias("total_mass"),
+        F.sum("drawn_mass").alias("drawn_mass"),
+        F.sum("sum_distance").alias("sum_distance"),
+        F.sum("n_points").alias("n_points"),
+    )
+    order = spark.createDataFrame(
+        [(j, rounds[j], drawn_ids[j]) for j in range(1, k)], "pos int, round int, point_id bigint"
+    )
+    later = order.join(F.broadcast(sums), "pos").select(
+        "round",
+        "point_id",
+        "total_mass",
+        F.try_divide(F.col("drawn_mass"), F.col("total_mass")).alias("probability"),
+        (F.col("sum_distance") / F.col("n_points")).alias("mean_distance"),
+    )
+    return first.unionByName(later)
+

@@ -294,6 +294,18 @@ def seed_centers_job(
     return spark.createDataFrame(rows, "cluster_id int, point_id bigint, dim int, x double")
 
 
+def seeding_trace(
+    spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET, k: int = 50, seed: int = 42
+) -> DataFrame:
+    """How the seeding of ``seed_centers`` progressed, one row per round: round,
+    point_id, total_mass before the draw, the drawn point's probability and the
+    k-median cost of the seeds drawn before it. Shares ``seed_centers``' progress, so
+    after that job it adds one pass over the stored points."""
+    points, _, log = _stage_points(spark, tables_dir, "seed_centers", dataset, True, (k, seed))
+    seeds = seed_centers(spark, points, k, seed, log)
+    return cl.seeding_trace(spark, points, seeds)
+
+
 def _given_refinement(spark: SparkSession, tables_dir: str, set_id: str, iterations: int):
     dataset, centers = load_centers(spark, tables_dir, set_id)
     points, dim, log = _stage_points(spark, tables_dir, "refine_centers", dataset, True, (set_id, centers, iterations))

@@ -176,6 +176,26 @@ def test_batched_seeding_draws_what_one_pass_per_round_draws(spark, batch_rounds
     )
 
 
+def test_seeding_trace_matches_numpy(spark):
+    rng = np.random.default_rng(21)
+    x = rng.normal(0, 3, (120, 3))
+    w = rng.integers(0, 4, 120)
+    pts = points(spark, x.tolist(), [int(v) for v in w])
+    seeds = seeding.seed_centers(spark, pts, 6, 9)
+    got = {r["round"]: r for r in cl.seeding_trace(spark, pts, seeds).collect()}
+    assert sorted(got) == [r for r, _, _ in seeds]
+    assert got[0]["point_id"] == seeds[0][1] and got[0]["probability"] == pytest.approx(1 / 120)
+    assert got[0]["total_mass"] is None and got[0]["mean_distance"] is None
+    c = np.array([f for _, _, f in seeds])
+    for r, pid, _ in seeds[1:]:
+        d = np.linalg.norm(x[:, None, :] - c[None, :r, :], axis=2).min(axis=1)
+        mass = w * d
+        assert got[r]["point_id"] == pid
+        assert got[r]["total_mass"] == pytest.approx(mass.sum(), rel=1e-9)
+        assert got[r]["probability"] == pytest.approx(mass[pid] / mass.sum(), rel=1e-9)
+        assert got[r]["mean_distance"] == pytest.approx(d.mean(), rel=1e-9)
+
+
 def _numpy_refine(x, w, centers, iterations):
     def sums(c):
         d = np.linalg.norm(x[:, None, :] - c[None, :, :], axis=2)
