@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,9 +242,6 @@ def seeding_trace(spark: SparkSession, points: DataFrame, seeds: Sequence[tuple[
     k = len(ordered)
 
     def per_batch(batches):
-        import numpy as np
-        import pandas as pd
-
         for pdf in batches:
             dist = running(pdf["features"])  # n x k: column j = distance to seeds 0..j
             weights = pdf["weight"].to_numpy(dtype=np.float64)
