@@ -45,35 +45,51 @@ def with_window_hashes(df: DataFrame, hashes: str, size: int, name: str) -> Data
     return df.withColumn(name, F.slice(name, F.lit(1), whole)).drop(f"{name}_2", f"{name}_4")
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+SPANS = "array<struct<start:int,end:int,match:string>>"
+
+
+def match_spans(text: Column, pattern: str, holds: str | None = None) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` in a text as an array of
     structs (start, end, match). Positions count code points; the end is exclusive.
-    ``pattern`` must not match the empty string."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    ``pattern`` must not match the empty string. ``holds`` is a cheap pattern found in
+    every text with a match. A null text has no matches."""
+    none = F.array().cast(SPANS)
+    span = lambda at, x: F.struct(
+        (at + F.length(x["gap"])).alias("start"),
+        (at + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
+        x["match"].alias("match"),
+    )
+    # The text alternates between gaps and matches, and ends with a gap.
+    pieces = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+    )
     walked = F.aggregate(
-        F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match")),
-        F.struct(
-            F.lit(0).alias("at"),
-            F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"),
-        ),
+        F.filter(pieces, lambda x: x["match"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), none.alias("spans")),
         lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-            F.when(x["match"].isNull(), done["spans"])
-            .otherwise(
-                F.concat(
-                    done["spans"],
-                    F.array(
-                        F.struct(
-                            (done["at"] + F.length(x["gap"])).alias("start"),
-                            (done["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                            x["match"].alias("match"),
-                        )
-                    ),
-                )
-            )
-            .alias("spans"),
+            span(done["at"], x)["end"].alias("at"),
+            F.concat(done["spans"], F.array(span(done["at"], x))).alias("spans"),
         ),
-    )["spans"]
-    return F.when(text.rlike(pattern), walked).otherwise(
-        F.array().cast("array<struct<start:int,end:int,match:string>>")
+        lambda done: done["spans"],
     )
+    found = text.rlike(pattern) if holds is None else text.rlike(holds) & text.rlike(pattern)
+    return F.when(found, walked).otherwise(none)
+
+
+def of_kind(spans: Column, kind: str, order: int, keep=None) -> Column:
+    """``spans`` as structs (order, start, end, kind, match), those that ``keep`` (a
+    condition on the matched text) accepts."""
+    kept = spans if keep is None else F.filter(spans, lambda s: keep(s["match"]))
+    return F.transform(
+        kept,
+        lambda s: F.struct(
+            F.lit(order).alias("order"), s["start"].alias("start"), s["end"].alias("end"),
+            F.lit(kind).alias("kind"), s["match"].alias("match"),
+        ),
+    )
+
+
+def spans_text(spans: Column) -> Column:
+    """Spans as one string: ``kind:start:end``, joined by commas in the given order."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
