@@ -69,7 +69,8 @@ def find_benchmark_passages(
     item_text: str = "text",
 ) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id, start_word and n_words (the
-    most similar window) and percent (its similarity). One row for each document and item.
+    most similar window), percent (its similarity) and text_hash (xxhash64 of the document's
+    text, which finds documents without an id). One row for each document and item.
 
     Words are compared in lower case. Items of fewer than five words are too short to tell
     a leak from chance and are never found; null texts hold nothing. Rows of ``docs`` that
@@ -119,7 +120,8 @@ def find_benchmark_passages(
     percent = 100 * F.col("both") / (F.col("sum") - F.col("both"))
     best = F.max_by(F.struct("start", "size"), F.struct(percent, -F.col("start"))).alias("best")
     return pairs.groupBy("doc_id", "page", "item_id").agg(best, F.max(percent).alias("percent")).select(
-        "doc_id", "item_id", F.col("best.start").alias("start_word"), F.col("best.size").alias("n_words"), "percent"
+        "doc_id", "item_id", F.col("best.start").alias("start_word"), F.col("best.size").alias("n_words"), "percent",
+        F.col("page").alias("text_hash"),
     )
 
 
