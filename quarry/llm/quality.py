@@ -142,11 +142,14 @@ def rate_documents(
     inner = docs.select(
         F.struct(F.lit(0).alias("none"), *row).alias("row"), F.col(text).alias("text"), F.col(host).alias("host")
     )
+    inner = inner.withColumn("page", _page_key(F.col("text"), F.col("host")))
     removed = materialize(spark, boilerplate(spark, inner, "text", "host", max_documents)).select(
         "page", "lines", F.col("words").alias("removed")
     )
-    measured = measure_text(inner).withColumn("page", _page_key(F.col("text"), F.col("host")))
-    rated = measured.join(removed, "page", "left")
+    # Stored before anything filters on them: a filter would repeat the steps that lead to
+    # a measure, once for each time the next step mentions it.
+    measured = materialize(spark, measure_text(inner.select("page", "text")).drop("text").distinct())
+    rated = inner.join(materialize(spark, measured.join(removed, "page", "left")), "page")
     gone = F.coalesce("removed", F.lit(0)).cast("long")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
