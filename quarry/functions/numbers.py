@@ -23,12 +23,13 @@ NUMBER_PATTERN = (
     "|(0[xX]([0-9a-fA-F]+\\.?|[0-9a-fA-F]*\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))"
 )
 
-ANCHORED_NUMBER = f"^({NUMBER_PATTERN})$"
+# \\z is the very end; $ would also match before a final line break.
+ANCHORED_NUMBER = f"^({NUMBER_PATTERN})\\z"
 
 
 def number_tokens(line: Column) -> Column:
     """Array of the tokens of a line; empty for blank lines, null for a null line."""
-    stripped = F.regexp_replace(line, f"^{NUMBER_SEPARATOR}|{NUMBER_SEPARATOR}$", "")
+    stripped = F.regexp_replace(line, f"^{NUMBER_SEPARATOR}|{NUMBER_SEPARATOR}\\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, NUMBER_SEPARATOR, -1)
     )

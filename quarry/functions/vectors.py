@@ -70,12 +70,13 @@ def _usable(features: pd.Series, dim: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _nearest(matrix: np.ndarray, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position of the nearest center (the first on ties) and the squared distance
-    to it, for every row of ``matrix``, taking centers in blocks."""
+    """Position of the nearest center (the first on ties) and the distance to it,
+    for every row of ``matrix``, taking centers in blocks."""
     best = np.full(matrix.shape[0], np.inf)
     where = np.zeros(matrix.shape[0], dtype=np.int64)
     for lo in range(0, coords.shape[0], CENTER_BLOCK):
-        block = _squared_distances(matrix, coords[lo:lo + CENTER_BLOCK])
+        # Equal distances can have squares that differ in the last bit.
+        block = np.sqrt(_squared_distances(matrix, coords[lo:lo + CENTER_BLOCK]))
         pos = block.argmin(axis=1)
         val = block[np.arange(block.shape[0]), pos]
         better = val < best
@@ -89,7 +90,7 @@ def nearest_distances(matrix: np.ndarray, coords: np.ndarray) -> np.ndarray:
     with the same additions in the same order as the column functions below, so the
     numbers are identical to theirs. For a few rows held by the driver."""
     _, best = _nearest(np.asarray(matrix, dtype=np.float64), np.asarray(coords, dtype=np.float64))
-    return np.sqrt(best)
+    return best
 
 
 def _center_matrix(centers) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +114,7 @@ def nearest_center_of(centers) -> Callable[[Column], Column]:
         where, best = _nearest(matrix, coords)
         distance = pd.array([pd.NA] * len(features), dtype="Float64")
         cluster = pd.array([pd.NA] * len(features), dtype="Int32")
-        distance[ok] = np.sqrt(best)
+        distance[ok] = best
         cluster[ok] = ids[where].astype(np.int32)
         return pd.DataFrame({"distance": distance, "cluster_id": cluster})
 
@@ -131,7 +132,7 @@ def min_distance_to(centers) -> Callable[[Column], Column]:
         ok, matrix = _usable(features, dim)
         _, best = _nearest(matrix, coords)
         out = pd.array([pd.NA] * len(features), dtype="Float64")
-        out[ok] = np.sqrt(best)
+        out[ok] = best
         return pd.Series(out)
 
     return min_distance
@@ -174,7 +175,7 @@ def nearest_distance_by_set(sets) -> Callable[[Column, Column], Column]:
                 ok, matrix = _usable(features.iloc[rows].reset_index(drop=True), coords.shape[1])
                 if ok.any():
                     _, best = _nearest(matrix, coords)
-                    column[rows[ok]] = np.sqrt(best)
+                    column[rows[ok]] = best
             out[f"s{i}"] = column
         return pd.DataFrame(out)
 

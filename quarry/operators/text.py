@@ -214,8 +214,10 @@ def approx_vocabulary_size(rows: DataFrame, lg_config_k: int = 14, slices: int =
     """
     if slices < 1:
         raise ValueError("slices must be a positive integer")
+    # A row without words keeps its corpus file in the result; sketches ignore nulls.
     item = F.concat(F.lit("w"), F.col("word"))
-    sliced = words(rows, ["corpus"]).groupBy("corpus", F.pmod(F.xxhash64("word"), F.lit(slices)).alias("slice")).agg(
+    every = rows.select("corpus", F.explode_outer(text_words(F.col("text"))).alias("word"))
+    sliced = every.groupBy("corpus", F.pmod(F.xxhash64("word"), F.lit(slices)).alias("slice")).agg(
         F.hll_sketch_agg(item, lg_config_k).alias("sketch")
     )
     sketches = sliced.groupBy("corpus").agg(F.hll_union_agg("sketch").alias("sketch"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import NUMBER_PATTERN
 from quarry.functions.vectors import all_finite
 
-WELL_FORMED_LINE = f"^({NUMBER_PATTERN})( ({NUMBER_PATTERN}))*$"
+WELL_FORMED_LINE = f"^({NUMBER_PATTERN})( ({NUMBER_PATTERN}))*\\z"
 
 
 class InvalidPointsError(ValueError):

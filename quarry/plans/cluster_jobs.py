@@ -23,7 +23,7 @@ from quarry.functions.vectors import nearest_distance_by_set
 from quarry.operators import vectors as vec
 from quarry.plans.common import spread_input, write_table
 from quarry.plans.seeding import refine, seed_centers
-from quarry.session import fingerprint, job_dir, run_dir
+from quarry.session import file_versions, fingerprint, job_dir, run_dir
 from quarry.sources.progress import ProgressLog
 from quarry.sources.tables import center_sets, point_weights, vector_lines
 
@@ -210,20 +210,20 @@ def weighted_points(spark: SparkSession, tables_dir: str, dataset: str = DEFAULT
 
 def center_distances(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_SET) -> DataFrame:
     """Distance from every point of the set's dataset to every center of the set."""
-    points, centers = points_and_centers(spark, tables_dir, set_id)
+    points, centers = points_and_centers(spark, tables_dir, set_id, weighted=False)
     return cl.center_distances(spark, points, centers)
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_SET) -> DataFrame:
     """Nearest center of every point (point_id, cluster_id, distance), published as a
     table."""
-    points, centers = points_and_centers(spark, tables_dir, set_id)
+    points, centers = points_and_centers(spark, tables_dir, set_id, weighted=False)
     return write_table(spark, cl.assign_clusters(spark, points, centers), "assign_clusters", "assignments")
 
 
 def kmedian_cost(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_SET) -> DataFrame:
     """n_points and the k-median cost of a stored center set."""
-    points, centers = points_and_centers(spark, tables_dir, set_id)
+    points, centers = points_and_centers(spark, tables_dir, set_id, weighted=False)
     return cl.kmedian_cost(spark, points, centers)
 
 
@@ -274,7 +274,7 @@ def _stage_points(spark: SparkSession, tables_dir: str, job: str, dataset: str,
     weights = point_weights(spark, tables_dir) if weighted else None
     lines = spread_input(spark, vector_lines(spark, tables_dir), "point_id")
     rows = vec.dataset_points(lines, weights, dataset)
-    key = fingerprint(job, sorted(rows.inputFiles()), dataset, weighted, params)
+    key = fingerprint(job, file_versions(spark, rows), dataset, weighted, params)
     log = ProgressLog(spark, job_dir(spark, job, key))
     staged = log.load("points")
     if staged is None:

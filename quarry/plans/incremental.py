@@ -1,28 +1,24 @@
-"""Incremental jobs: a stored result table kept current by merging batches of newly
-ingested rows into it.
-
-Rows are grouped into batches by ``ingested_at``: batch b holds the rows whose
-ingested_at lies in ``[b * width, (b + 1) * width)`` seconds since the epoch, so a
-late row lands in the batch of its own time, whatever its line_id. Batches are
-merged in time order. Each merge writes a new version of the stored table and
-records it in the job's ``ProgressLog`` under the batch's name; a batch already
-recorded is skipped, so rerunning the job (or a batch) adds nothing. The batch filter
-is a range on ``ingested_at``, which the Parquet scan can use to skip row groups.
-
-Every version is written in full, which costs a pass over the stored table per
-batch; the stored table is a vocabulary or one row per file, far smaller than the
-rows it summarizes.
+"""Incremental jobs: stored partial results that follow newly ingested rows.
+
+Rows belong to the time window of their ``ingested_at``. The job stores each window's
+partial result together with the window's number of rows and a checksum of their ids. A
+later run computes only windows that are new or whose rows changed, all in one pass, and
+merges the stored partial results for the answer. So rows that arrive late, in a window
+merged before or in an earlier empty one, are counted like all others, and a run without
+new rows computes nothing anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import numeric as num
 from quarry.operators import text as txt
+from quarry.plans.common import write_table
 from quarry.session import fingerprint, job_dir
 from quarry.sources.progress import ProgressLog
 from quarry.sources.tables import corpus_lines, number_lines
@@ -30,61 +26,60 @@ from quarry.sources.tables import corpus_lines, number_lines
 SECONDS_PER_DAY = 86400
 
 
-def batch_starts(rows: DataFrame, width_seconds: int) -> list[int]:
-    """Start (seconds since the epoch) of every batch that holds at least one row.
-    One row per batch reaches the driver: a few hundred for years of weekly batches."""
+def window_start(width_seconds: int) -> Column:
+    """Start of a row's window in seconds since the epoch; -1 without a time."""
     start = F.floor(F.unix_seconds(F.col("ingested_at")) / F.lit(width_seconds)) * F.lit(width_seconds)
-    return [int(r["start"]) for r in rows.select(start.alias("start")).distinct().orderBy("start").collect()]
+    return F.coalesce(start, F.lit(-1)).alias("window")
 
 
-def in_batch(start: int, width_seconds: int) -> Column:
-    lo = F.timestamp_seconds(F.lit(start))
-    hi = F.timestamp_seconds(F.lit(start + width_seconds))
-    return (F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi)
-
-
-def merge_batches(
-    spark: SparkSession,
-    rows: DataFrame,
-    log: ProgressLog,
-    width_seconds: int,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+def stored_partials(
+    rows: DataFrame, log: ProgressLog, width_seconds: int, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame | None:
-    """Merge every batch of ``rows`` not yet recorded in ``log`` into the stored table,
-    in time order, and return the latest version (None when there are no rows).
-    ``merge(stored, batch_rows)`` returns the next version."""
+    """The partial results of all windows of ``rows``, or None without rows.
+    ``summarize`` turns rows with a ``window`` column into partial results with one. One
+    number triple per window reaches the driver: a few hundred for years of weeks."""
     if width_seconds < 1:
         raise ValueError("the batch width must be at least one second")
-    stored = None
-    done = [s for s in log.steps() if s.startswith("batch-")]
-    if done:
-        stored = log.load(done[-1])
-    for start in batch_starts(rows, width_seconds):
-        step = f"batch-{start:012d}"
-        if log.has(step):
-            continue
-        stored = log.record(step, merge(stored, rows.where(in_batch(start, width_seconds))))
-    return stored
-
-
-def _merge_word_counts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    counts = txt.word_count(batch)
-    if stored is None:
-        return counts
-    return stored.unionByName(counts).groupBy("word").agg(F.sum("n").alias("n"))
+    rows = rows.withColumn("window", window_start(width_seconds))
+    seen = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line_id")).alias("ids"))
+    current = {f"{r['window']}:{r['n']}:{r['ids']}": int(r["window"]) for r in seen.collect()}
+    if not current:
+        return None
+
+    def tables() -> dict[str, str]:
+        """The stored table that holds each version of a window."""
+        return {v: s for s in log.steps() if s.startswith("windows-") for v in log.value(s)}
+
+    pending = sorted(current.keys() - tables().keys())
+    if pending:
+        name = fingerprint(pending)
+        log.record(f"partials-{name}", summarize(rows.where(F.col("window").isin([current[v] for v in pending]))))
+        log.record_value(f"windows-{name}", pending)
+    held: dict[str, list[int]] = {}
+    for version, step in tables().items():
+        if version in current:
+            held.setdefault(step, []).append(current[version])
+    parts = [
+        log.load(step.replace("windows-", "partials-", 1)).where(F.col("window").isin(windows))
+        for step, windows in sorted(held.items())
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def word_count_incremental(spark: SparkSession, tables_dir: str, batch_days: int = 7) -> DataFrame:
-    """The stored corpus word-count table (word, n) after merging every batch of
-    ``batch_days`` days of corpus_lines into it."""
+    """Corpus-wide frequency of every word (word, n), from partial counts stored for every
+    ``batch_days`` days of corpus_lines."""
     width = int(batch_days * SECONDS_PER_DAY)
-    log = ProgressLog(spark, job_dir(spark, "word_count_incremental", fingerprint(tables_dir.rstrip("/"), width)))
-    stored = merge_batches(spark, corpus_lines(spark, tables_dir), log, width, _merge_word_counts)
-    return stored if stored is not None else spark.createDataFrame([], "word string, n bigint")
+    log = ProgressLog(spark, job_dir(spark, "word_count_windows", fingerprint(tables_dir.rstrip("/"), width)))
+    count = lambda rows: txt.document_term_counts(rows, "window")
+    partials = stored_partials(corpus_lines(spark, tables_dir), log, width, count)
+    if partials is None:
+        return spark.createDataFrame([], "word string, n bigint")
+    counts = partials.groupBy("word").agg(F.sum("n").alias("n"))
+    return write_table(spark, counts, "word_count_incremental", "counts")
 
 
 STATISTICS_COLUMNS = ("n_bad", "n_values", "max_value", "mean", "m2")
-PROFILE_COLUMNS = ("valid", "n_values", "max_value", "norm_mean", "norm_stddev")
 
 
 def merge_statistics(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -118,27 +113,33 @@ def merge_statistics(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def _merge_profiles(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    stats = num.file_statistics(batch)
-    if stored is not None:
-        previous = stored.select("file_name", *[F.col(f"stat_{c}").alias(c) for c in STATISTICS_COLUMNS])
-        stats = merge_statistics(previous, stats)
-    profile = num.profile_from_statistics(stats)
-    return profile.join(
-        stats.select("file_name", *[F.col(c).alias(f"stat_{c}") for c in STATISTICS_COLUMNS]), "file_name"
+def pool_statistics(partials: DataFrame) -> DataFrame:
+    """One row per file from any number of partial statistics of it: the mean of all
+    values, and the squared deviations from it (as ``merge_statistics`` for two)."""
+    file = Window.partitionBy("file_name")
+    mean = F.try_divide(F.sum(F.col("mean") * F.col("n_values")).over(file), F.sum("n_values").over(file))
+    centered = partials.withColumn("pooled", mean)
+    shift = F.col("mean") - F.col("pooled")
+    return centered.groupBy("file_name").agg(
+        F.sum("n_bad").alias("n_bad"),
+        F.sum("n_values").alias("n_values"),
+        F.max("max_value").alias("max_value"),
+        F.max("pooled").alias("mean"),
+        F.sum(F.col("m2") + F.col("n_values") * shift * shift).alias("m2"),
     )
 
 
 def numeric_profile_incremental(spark: SparkSession, tables_dir: str, batch_days: int = 7) -> DataFrame:
-    """The stored per-file profile table (file_name, valid, n_values, max_value,
-    norm_mean, norm_stddev) after merging every batch of ``batch_days`` days of
-    number_lines into it. The stored table also keeps each file's mergeable
-    statistics, so a batch only touches the files it holds lines of."""
+    """The per-file profile (file_name, valid, n_values, max_value, norm_mean,
+    norm_stddev), from partial statistics stored for every ``batch_days`` days of
+    number_lines."""
     width = int(batch_days * SECONDS_PER_DAY)
-    log = ProgressLog(spark, job_dir(spark, "numeric_profile_incremental", fingerprint(tables_dir.rstrip("/"), width)))
-    stored = merge_batches(spark, number_lines(spark, tables_dir), log, width, _merge_profiles)
-    if stored is None:
+    log = ProgressLog(spark, job_dir(spark, "numeric_profile_windows", fingerprint(tables_dir.rstrip("/"), width)))
+    summarize = lambda rows: num.file_statistics(rows, ["window"])
+    partials = stored_partials(number_lines(spark, tables_dir), log, width, summarize)
+    if partials is None:
         return spark.createDataFrame(
             [], "file_name string, valid boolean, n_values bigint, max_value double, norm_mean double, norm_stddev double"
         )
-    return stored.select("file_name", *PROFILE_COLUMNS)
+    profile = num.profile_from_statistics(pool_statistics(partials))
+    return write_table(spark, profile, "numeric_profile_incremental", "profiles")

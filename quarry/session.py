@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "quarry.output.dir"
 
@@ -46,6 +46,18 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+def file_versions(spark: SparkSession, df: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file that ``df`` reads, so that progress
+    made on a table ends when the table is replaced under the same name."""
+    conf, path_of = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for name in sorted(df.inputFiles()):
+        path = path_of(spark._jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return found
+
+
 def job_dir(spark: SparkSession, job: str, key: str) -> str:
     """Stable folder of one job instance (same job, inputs and parameters)."""
     return f"{shared_root(spark)}/quarry/{job}/{key}"
