@@ -37,21 +37,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     without an id can't be chosen or told apart, and stay."""
     groups = link_near_duplicates(spark, docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(first, "doc_id", "left_semi").withColumn("same", F.xxhash64("text"))
-    chosen = chosen.dropDuplicates(["doc_id", "same"]).select(docs.columns)
+    same = "same_text" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    chosen = docs.join(first, "doc_id", "left_semi").withColumn(same, F.xxhash64("text"))
+    chosen = chosen.dropDuplicates(["doc_id", same]).drop(same).select(docs.columns)
     return chosen.union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     leaks = find_benchmark_passages(spark, docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("text_hash").distinct(), F.xxhash64("text") == F.col("text_hash"), "left_anti")
+    leaks = leaks.select("text_hash").distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_hash"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     mixed = mix_documents(spark, docs).where("mix_copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns)
+    return mixed.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
