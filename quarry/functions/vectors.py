@@ -10,7 +10,7 @@ squared coordinate differences in dimension order, so they give identical number
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -196,3 +196,42 @@ def running_nearest_distances(centers: Sequence[Sequence[float]]) -> Callable[[p
 
     return running
 
+
+CLUSTER_SUMS = (
+    "cluster_id int, n_points long, total_weight long, sum_distance double, max_distance double, sum_wx array<double>"
+)
+
+
+def cluster_sums_of(centers) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function for ``mapInPandas`` over points (weight, features) that gives one row
+    for each cluster met in a partition (columns ``CLUSTER_SUMS``): points, weight,
+    distances and weighted coordinates of the points nearest to that center."""
+    ids, coords = _center_matrix(centers)
+    k, dim = coords.shape
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, total = np.zeros(k, np.int64), np.zeros(k, np.int64)
+        far, longest, sum_wx = np.zeros(k), np.zeros(k), np.zeros((k, dim))
+        for pdf in batches:
+            ok, matrix = _usable(pdf["features"], dim)
+            where, best = _nearest(matrix, coords)
+            weight = pdf["weight"].to_numpy()[ok].astype(np.int64)
+            n += np.bincount(where, minlength=k)
+            far += np.bincount(where, best, minlength=k)
+            np.add.at(total, where, weight)
+            np.maximum.at(longest, where, best)
+            for j in range(dim):
+                sum_wx[:, j] += np.bincount(where, weight * matrix[:, j], minlength=k)
+        met = np.flatnonzero(n)
+        yield pd.DataFrame(
+            {
+                "cluster_id": ids[met].astype(np.int32),
+                "n_points": n[met],
+                "total_weight": total[met],
+                "sum_distance": far[met],
+                "max_distance": longest[met],
+                "sum_wx": list(sum_wx[met]),
+            }
+        )
+
+    return sums

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
-from quarry.functions.vectors import distances_to, nearest_center_of, running_nearest_distances
+from quarry.functions.vectors import CLUSTER_SUMS, cluster_sums_of, distances_to, nearest_center_of, running_nearest_distances
 from quarry.plans.common import materialize, with_scalars
 
 Centers = Sequence[tuple[int, Sequence[float]]]
@@ -96,19 +96,18 @@ def kmedian_cost(spark: SparkSession, points: DataFrame, centers: Centers) -> Da
 def cluster_sums(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
     """One aggregation giving everything a refinement step needs, per cluster and
     dimension: cluster_id, dim, n_points, total_weight, sum_distance, max_distance,
-    sum_wx (sum of weight times coordinate). The partial aggregate runs inside each
-    task, so only k x d rows per task reach the shuffle."""
-    assigned = assign(spark, points, centers)
-    exploded = assigned.select(
-        "cluster_id", "weight", "distance", F.posexplode("features").alias("dim", "x")
+    sum_wx (sum of weight times coordinate). Each task adds up its own points, batch by
+    batch, so only k x d rows per task are formed and shuffled."""
+    per_task = points.select("weight", "features").mapInPandas(cluster_sums_of(centers), CLUSTER_SUMS)
+    totals = ["n_points", "total_weight", "sum_distance", "max_distance"]
+    rows = per_task.select("cluster_id", *totals, F.posexplode("sum_wx").alias("dim", "sum_wx"))
+    return rows.groupBy("cluster_id", "dim").agg(
+        F.sum("n_points").alias("n_points"),
+        F.sum("total_weight").alias("total_weight"),
+        F.sum("sum_distance").alias("sum_distance"),
+        F.max("max_distance").alias("max_distance"),
+        F.sum("sum_wx").alias("sum_wx"),
     )
-    return exploded.groupBy("cluster_id", "dim").agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.sum("weight").alias("total_weight"),
-        F.sum("distance").alias("sum_distance"),
-        F.max("distance").alias("max_distance"),
-        F.sum(F.col("weight").cast("double") * F.col("x")).alias("sum_wx"),
-    ).withColumn("dim", F.col("dim").cast("int"))
 
 
 def weighted_centroids(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:

@@ -26,13 +26,13 @@ def _cols(keys: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
-def prepare_corpus(rows: DataFrame, partitions: int) -> DataFrame:
-    """The rows spread evenly over ``partitions`` partitions and kept in memory (and
-    disk) for reuse by several jobs; the rows are unchanged. A corpus stored in few
-    large row groups is otherwise read by few tasks. The caller unpersists it."""
-    if partitions < 1:
+def prepare_corpus(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows kept in memory (and disk) for reuse by several jobs, unchanged; spread
+    evenly over ``partitions`` partitions if that is given, else where they are read. The
+    caller unpersists the result."""
+    if partitions is not None and partitions < 1:
         raise ValueError("partitions must be a positive integer")
-    prepared = rows.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = (rows.repartition(partitions) if partitions else rows).persist(StorageLevel.MEMORY_AND_DISK)
     prepared.count()
     return prepared
 
@@ -86,12 +86,13 @@ def word_count_salted(rows: DataFrame, buckets: int = 8, seed: int = 42, key: st
 
 
 def word_count_partitioned(rows: DataFrame, partitions: int = 8, key: str = "line_id") -> DataFrame:
-    """Word counts in two rounds: the rows are hash-spread over ``partitions`` input
-    partitions, words are counted within each partition, and the partial counts are
-    summed per word. The result equals ``word_count`` for every partition count."""
+    """Word counts in two rounds: every row belongs to one of ``partitions`` parts by the
+    hash of its key, words are counted within each part, and the partial counts are
+    summed per word. The rows stay where they are read, so the number of parts doesn't
+    limit the number of tasks. The result equals ``word_count`` for every number."""
     if partitions < 1:
         raise ValueError("partitions must be a positive integer")
-    spread = rows.repartition(partitions, F.col(key)).withColumn("partition", F.spark_partition_id())
+    spread = rows.withColumn("partition", F.pmod(F.xxhash64(key), F.lit(partitions)))
     per_partition = words(spread, ["partition"]).groupBy("partition", "word").agg(F.count(F.lit(1)).alias("n"))
     return per_partition.groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -13,15 +13,15 @@ seeding and refinement from that copy (see ``quarry.plans.seeding``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
-from quarry.functions.vectors import nearest_distance_by_set
+from quarry.functions.vectors import all_finite, nearest_distance_by_set
 from quarry.operators import vectors as vec
-from quarry.plans.common import spread_input, write_table
+from quarry.plans.common import materialize, spread_input, write_table
 from quarry.plans.seeding import refine, seed_centers
 from quarry.session import file_versions, fingerprint, job_dir, run_dir
 from quarry.sources.progress import ProgressLog
@@ -278,7 +278,9 @@ def _stage_points(spark: SparkSession, tables_dir: str, job: str, dataset: str,
     log = ProgressLog(spark, job_dir(spark, job, key))
     staged = log.load("points")
     if staged is None:
-        # Spread again: the weight join's partitions may have been coalesced.
+        # The weight join's partitions may be coalesced. Counting them on the stored copy
+        # doesn't run the join again.
+        rows = materialize(spark, rows) if weighted else rows
         staged = log.record("points", spread_input(spark, rows, "point_id"))
     dim = vec.check_points(vec.point_checks(staged).collect()[0].asDict(), dataset)
     return staged.select("point_id", "weight", "features"), dim, log
@@ -394,11 +396,23 @@ def cluster_points_k_sweep(
     return spark.createDataFrame(rows, "k int, n_centers int, cost_before double, cost_after double")
 
 
-# Most center rows ``center_set_costs`` brings to the driver to score; the table of
-# stored center sets does not grow with the data.
-MAX_CENTER_ROWS = 1_000_000
-# Center sets scored in one pass over the points.
+# Center sets scored in one pass over the points, and coordinates of all their centers,
+# which is what the driver and a task hold at a time.
 SETS_PER_PASS = 256
+COORDINATES_PER_PASS = 10_000_000
+
+
+def _passes(sets: Iterator[Row]) -> Iterator[list[Row]]:
+    """Center sets in lists that one pass can score; the first list may be empty."""
+    chunk, held = [], 0
+    for one in sets:
+        size = sum(len(center) for _, center in one["centers"])
+        if chunk and (len(chunk) == SETS_PER_PASS or held + size > COORDINATES_PER_PASS):
+            yield chunk
+            chunk, held = [], 0
+        chunk.append(one)
+        held += size
+    yield chunk
 
 
 def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,53 +422,43 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     The points are read once for up to ``SETS_PER_PASS`` sets: one Arrow-batched
     function gives every point its distance to the nearest center of each set of its
     own dataset, and one aggregation by dataset yields both the checks that decide the
-    status and the mean distance (the k-median cost) of every set."""
+    status and the mean distance (the k-median cost) of every set. Any number of sets
+    can be stored; the driver holds those of one pass."""
     sets = center_sets(spark, tables_dir).dropDuplicates(["set_id", "cluster_id"])
     per_set = sets.groupBy("set_id").agg(
         F.first("dataset").alias("dataset"),
         F.count(F.lit(1)).cast("int").alias("k"),
         F.min(F.size("center")).alias("min_len"),
         F.max(F.size("center")).alias("max_len"),
-        F.count_if(~F.forall("center", lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))).alias("n_bad_centers"),
+        F.count_if(~F.coalesce(all_finite(F.col("center")), F.lit(False))).alias("n_bad_centers"),
     )
-    n_center_rows = sets.count()
-    if n_center_rows > MAX_CENTER_ROWS:
-        raise ValueError(f"{n_center_rows} stored centers exceed the {MAX_CENTER_ROWS} this job scores at once")
     consistent = per_set.where((F.col("min_len") == F.col("max_len")) & (F.col("n_bad_centers") == 0)).select("set_id")
-    scored = [
-        (r["set_id"], r["dataset"], sorted((int(c[0]), [float(x) for x in c[1]]) for c in r["centers"]))
-        for r in sets.join(consistent, "set_id")
-        .groupBy("set_id")
-        .agg(
-            F.first("dataset").alias("dataset"),
-            F.collect_list(F.struct(F.col("cluster_id").cast("int"), F.col("center").cast("array<double>"))).alias("centers"),
-        )
-        .orderBy("set_id")
-        .collect()
-    ]
+    scored = sets.join(consistent, "set_id").groupBy("set_id").agg(
+        F.first("dataset").alias("dataset"),
+        F.collect_list(F.struct(F.col("cluster_id").cast("int"), F.col("center").cast("array<double>"))).alias("centers"),
+    )
     rows = vec.vector_rows(vector_lines(spark, tables_dir))
-    checks = [
-        F.count_if(~F.col("well_formed")).alias("n_malformed"),
-        F.count_if(F.col("well_formed") & ~F.col("finite")).alias("n_nonfinite"),
-        F.min("n_dim").alias("min_dim"),
-        F.max("n_dim").alias("max_dim"),
-    ]
-    chunks = [scored[i:i + SETS_PER_PASS] for i in range(0, len(scored), SETS_PER_PASS)] or [[]]
-    per_dataset = None
-    for n, chunk in enumerate(chunks):
+    checks = {
+        "n_malformed": F.count_if(~F.col("well_formed")),
+        "n_nonfinite": F.count_if(F.col("well_formed") & ~F.col("finite")),
+        "min_dim": F.min("n_dim"),
+        "max_dim": F.max("n_dim"),
+    }
+    per_dataset, costs = None, spark.createDataFrame([], "set_id string, cost double")
+    for chunk in _passes(materialize(spark, scored).toLocalIterator()):
+        aggs = [check.alias(name) for name, check in checks.items()]
         scored_rows = rows
-        aggs = list(checks) if n == 0 else []
         if chunk:
-            nearest = nearest_distance_by_set([(dataset, centers) for _, dataset, centers in chunk])
+            nearest = nearest_distance_by_set([(r["dataset"], r["centers"]) for r in chunk])
             scored_rows = rows.withColumn("d", nearest(F.col("dataset"), F.col("features")))
-            aggs += [F.avg(f"d.s{i}").alias(f"cost_{n * SETS_PER_PASS + i}") for i in range(len(chunk))]
-        part = scored_rows.groupBy("dataset").agg(*aggs)
-        per_dataset = part if per_dataset is None else per_dataset.join(part, "dataset", "left")
-    cost = F.coalesce(
-        *[F.when(F.col("set_id") == F.lit(set_id), F.col(f"cost_{j}")) for j, (set_id, _, _) in enumerate(scored)],
-        F.lit(None).cast("double"),
-    )
-    classified = per_set.join(per_dataset, "dataset", "left").withColumn(
+            aggs += [F.avg(f"d.s{i}").alias(f"s{i}") for i in range(len(chunk))]
+        found = materialize(spark, scored_rows.groupBy("dataset").agg(*aggs))
+        if per_dataset is None:
+            per_dataset = found.select("dataset", *checks)
+        if chunk:
+            pairs = [F.struct(F.lit(r["set_id"]).alias("set_id"), F.col(f"s{i}").alias("cost")) for i, r in enumerate(chunk)]
+            costs = costs.union(found.select(F.inline(F.array(*pairs))).where("cost is not null"))
+    classified = per_set.join(per_dataset, "dataset", "left").join(costs, "set_id", "left").withColumn(
         "status",
         F.when(
             F.col("min_dim").isNull() | (F.col("n_malformed") > 0) | (F.col("n_nonfinite") > 0) | (F.col("min_dim") != F.col("max_dim")),
@@ -467,5 +471,5 @@ def center_set_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("ok")),
     )
     return classified.select(
-        "set_id", "dataset", "k", "status", F.when(F.col("status") == "ok", cost).alias("cost")
+        "set_id", "dataset", "k", "status", F.when(F.col("status") == "ok", F.col("cost")).alias("cost")
     )

@@ -159,10 +159,10 @@ def avg_distinct_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_corpus(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """The corpus rows, unchanged, spread evenly over ``partitions`` partitions (by
-    default the cluster's cores) and kept in memory and on local disk for the jobs
+    default over the cluster's cores if the table is read by fewer tasks) and kept in memory and on local disk for the jobs
     that follow; the caller unpersists the result when done."""
-    target = partitions or spark.sparkContext.defaultParallelism
-    return ops.prepare_corpus(corpus_lines(spark, tables_dir), target)
+    rows = corpus_lines(spark, tables_dir) if partitions else _rows(spark, tables_dir)
+    return ops.prepare_corpus(rows, partitions)
 
 
 def word_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ job on another machine finds them. The root is, in order of preference:
 
 1. the session setting ``quarry.output.dir``;
 2. the cluster's shared checkpoint folder (``spark.checkpoint.dir``);
-3. the session's warehouse folder (``spark.sql.warehouse.dir``).
+3. the session's warehouse folder (``spark.sql.warehouse.dir``), unless that is a local
+   folder of the driver while the executors run on other machines.
 
 Nothing here ever deletes a path.
 """
@@ -13,6 +14,7 @@ Nothing here ever deletes a path.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,14 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    one_machine = re.match(r"local(\[|$)", spark.sparkContext.master)
+    if not one_machine and re.match("file:|/|[^:]*$", warehouse):
+        raise ValueError(
+            f"the warehouse folder {warehouse} is local to each machine; set {OUTPUT_DIR_KEY} or "
+            "spark.checkpoint.dir to a folder that all executors share"
+        )
+    return warehouse
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -12,6 +12,7 @@ from quarry.operators import clustering as cl
 from quarry.operators import numeric as num
 from quarry.operators import text as txt
 from quarry.plans import cluster_jobs
+from quarry.plans.common import materialize
 
 POINTS = "point_id bigint, weight bigint, features array<double>"
 
@@ -58,7 +59,28 @@ def test_scalars_are_broadcast_not_shuffled(spark):
     assert "SortMergeJoin" not in text and "CartesianProduct" not in text
 
 
-def test_center_set_costs_read_the_points_once(spark, small_dir):
-    text = plan(cluster_jobs.center_set_costs(spark, small_dir))
-    scans = [line for line in text.splitlines() if "FileScan" in line and "vector_lines" in line]
+def test_center_set_costs_read_the_points_once(spark, small_dir, monkeypatch):
+    plans = []
+
+    def stored(session, df):
+        plans.append(plan(df))
+        return materialize(session, df)
+
+    monkeypatch.setattr(cluster_jobs, "materialize", stored)
+    plans.append(plan(cluster_jobs.center_set_costs(spark, small_dir)))
+    scans = [line for text in plans for line in text.splitlines() if "FileScan" in line and "vector_lines" in line]
     assert len(scans) == 1
+
+
+def test_partitioned_word_count_leaves_the_text_where_it_is(spark):
+    df = spark.createDataFrame([(i, "a b") for i in range(30)], "line_id bigint, text string")
+    shuffles = [line for line in plan(txt.word_count_partitioned(df, 3)).splitlines() if "Exchange" in line]
+    assert shuffles and all("word" in line for line in shuffles)
+
+
+def test_cluster_sums_form_no_row_per_point_and_dimension(spark):
+    points = spark.createDataFrame([(i, 2, [float(i), 1.0]) for i in range(100)], POINTS)
+    centers = [(0, [0.0, 1.0]), (1, [99.0, 1.0])]
+    sums = cl.cluster_sums(spark, points, centers)
+    assert "MapInPandas" in plan(sums) and "posexplode(features" not in plan(sums)
+    assert [r["n_points"] for r in sums.collect()] == [50] * 4

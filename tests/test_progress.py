@@ -3,6 +3,11 @@ keeps its first result, and nothing is deleted."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
+from quarry.session import shared_root
 from quarry.sources.progress import ProgressLog
 
 
@@ -28,3 +33,16 @@ def test_a_step_recorded_twice_keeps_one_result(spark, tmp_path):
     second.record_value("s", 1)
     assert ProgressLog(spark, str(tmp_path / "log")).value("s") == 1
     assert len(list((tmp_path / "log" / "commits").iterdir())) == 2
+
+
+def test_output_folder_must_be_shared_by_executors():
+    def session(master, **conf):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: conf.get(key, default)), sparkContext=context)
+
+    local, shared = {"spark.sql.warehouse.dir": "file:/w"}, {"spark.sql.warehouse.dir": "hdfs://n/w"}
+    assert shared_root(session("local[8]", **local)) == "file:/w"
+    assert shared_root(session("yarn", **shared)) == "hdfs://n/w"
+    assert shared_root(session("yarn", **local, **{"quarry.output.dir": "/mnt/all"})) == "/mnt/all"
+    with pytest.raises(ValueError, match="local to each machine"):
+        shared_root(session("yarn", **local))
