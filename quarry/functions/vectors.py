@@ -230,7 +230,7 @@ def cluster_sums_of(centers) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
                 "total_weight": total[met],
                 "sum_distance": far[met],
                 "max_distance": longest[met],
-                "sum_wx": list(sum_wx[met]),
+                "sum_wx": pd.Series(list(sum_wx[met]), dtype=object),  # also in a partition without points
             }
         )
 
