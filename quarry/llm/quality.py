@@ -5,10 +5,11 @@ every line is normalised and hashed, and the distinct documents of the same host
 hold it are counted. Lines above a limit are boilerplate and are removed; a document that
 keeps too little text is rejected.
 
-Copies of one document repeat all of its lines, which says nothing about the lines. So
-exact copies count once, and a document counts for its lines only if at least half of its
-words stand in lines that no other document of the host has. That leaves copies to the
-step that removes near duplicates.
+Copies of one document repeat all of its lines, which says nothing about the lines. So a
+line's pages count only as far as no two of them are near copies, which share 80% of their
+five-word windows. That leaves copies to the step that removes near duplicates, while pages
+that are mostly menu and footer still count, each with its own text. Few lines stand on
+enough pages to need the comparison.
 
 Everything runs in built-in expressions, joins and aggregates. Rows that share a line are
 counted before they are shuffled, and the joins' small sides are stored tables, so Spark
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import with_window_hashes, words
+from quarry.llm.words import with_window_hashes, word_hashes, words
 from quarry.plans.common import materialize
 from quarry.sources.tables import read_table
 
@@ -32,6 +33,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Least percent of a document's words that must remain without boilerplate.
 MIN_LEFT_PERCENT = 30
+#: Pages of one host are near copies if they share this many percent of their windows.
+NEAR_COPY_PERCENT = 80
+#: Smallest window hashes kept of a page to compare it; pages with fewer compare exactly.
+SKETCH = 128
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -82,6 +87,54 @@ def _page_key(text: Column, host: Column) -> Column:
     return F.xxhash64(host, host.isNull(), text)
 
 
+def _sketches(pages: DataFrame) -> DataFrame:
+    """Every page (page, text) with its smallest hashes of five-word windows, or
+    of words if it has less than five."""
+    df = pages.select("page", word_hashes(F.lower("text")).alias("hashes"))
+    df = with_window_hashes(df, "hashes", 5, "windows")
+    hashes = F.when(F.size("windows") > 0, F.col("windows")).otherwise(F.col("hashes"))
+    halves = F.transform(hashes, lambda h: F.shiftright(h, 32).cast("int"))
+    smallest = F.slice(F.sort_array(F.array_distinct(halves)), 1, SKETCH)
+    return df.select("page", smallest.alias("sketch"))
+
+
+def _near_copies(a: Column, b: Column) -> Column:
+    """Whether two sketches share enough of the smallest hashes of their union."""
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    return 100 * F.size(F.array_intersect(F.array_intersect(a, b), union)) >= NEAR_COPY_PERCENT * F.size(union)
+
+
+def _lines_of_many(spark: SparkSession, held: DataFrame, max_documents: int) -> DataFrame:
+    """Lines of ``held`` (line, page, sketch) with more than ``max_documents`` pages of
+    which no two are near copies.
+
+    A line's pages are dealt to groups of bounded size, and each group keeps the pages that
+    are no near copies of one kept before. One group with enough of them settles the line;
+    otherwise the kept pages, a small share, are dealt again.
+    """
+    size = 8 * (max_documents + 1)
+    found = held.select("line").limit(0)
+    counts = materialize(spark, held.groupBy("line").agg(F.count(F.lit(1)).alias("n")))
+    while not counts.isEmpty():
+        part = F.pmod("page", F.ceil(F.col("n") / size)).alias("part")
+        groups = held.join(counts, "line").select("line", part, F.struct("page", "sketch").alias("page"))
+        groups = groups.groupBy("line", "part").agg(F.sort_array(F.collect_list("page")).alias("pages"))
+        apart = F.aggregate(
+            "pages",
+            F.slice("pages", 1, 0),
+            lambda kept, x: F.when(
+                (F.size(kept) > max_documents) | F.exists(kept, lambda k: _near_copies(k["sketch"], x["sketch"])), kept
+            ).otherwise(F.concat(kept, F.array(x))),
+        )
+        groups = materialize(spark, groups.select("line", apart.alias("apart")))
+        sizes = groups.groupBy("line").agg(F.sum(F.size("apart")).alias("n"), F.max(F.size("apart")).alias("most"))
+        sizes = materialize(spark, sizes.where(F.col("n") > max_documents))
+        found = found.union(sizes.where(F.col("most") > max_documents).select("line"))
+        counts = sizes.where(F.col("most") <= max_documents).select("line", "n")
+        held = groups.select("line", F.explode("apart").alias("kept")).select("line", "kept.*")
+    return found
+
+
 def boilerplate(
     spark: SparkSession, docs: DataFrame, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS
 ) -> DataFrame:
@@ -97,23 +150,13 @@ def boilerplate(
         (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
     )
     lines = materialize(spark, lines.distinct())  # exact copies of a page give equal rows
-    shared = lines.groupBy("line").agg((F.min("page") != F.max("page")).alias("shared")).where("shared")
-    shared = materialize(spark, shared)
-    own = F.sum(F.when(F.col("shared").isNull(), F.col("words")).otherwise(0))
-    originals = (
-        lines.join(shared, "line", "left")
-        .groupBy("page")
-        .agg(own.alias("own"), F.sum("words").alias("all"))
-        .where("2 * own >= all")
-        .select("page")
-    )
-    frequent = (
-        lines.join(materialize(spark, originals), "page", "left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("page").alias("pages"))
-        .where(F.col("pages") > max_documents)
-        .select("line")
-    )
+    common = lines.groupBy("line").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") > max_documents)
+    held = lines.join(materialize(spark, common), "line", "left_semi").select("line", "page").distinct()
+    held = materialize(spark, held)
+    pages = docs.select(_page_key(F.col(text), F.col(host)).alias("page"), F.col(text).alias("text"))
+    sketches = materialize(spark, _sketches(pages))  # for all pages, so that no text is shuffled
+    sketches = sketches.join(materialize(spark, held.select("page").distinct()), "page", "left_semi").distinct()
+    frequent = _lines_of_many(spark, materialize(spark, held.join(sketches, "page")), max_documents)
     return (
         lines.join(materialize(spark, frequent), "line", "left_semi")
         .groupBy("page")

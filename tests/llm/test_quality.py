@@ -60,5 +60,19 @@ def test_lines_of_many_pages_go_and_their_pages_with_them(spark):
     assert all(rated[i].kept for i in [*range(20, 29), *range(40, 49)])  # copies are no boilerplate
 
 
+def test_lines_of_mostly_template_pages_go(spark):
+    part = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    template = f"{part('menu', 30)}\n{part('footer', 30)}"
+    rows = [(i, f"{template}\n{part(f'w{i}x', 40)}", None, "a", 0) for i in range(150)]
+    rows += [(200 + i, f"{template}\n{part(f'w{i}y', 18)}", None, "a", 0) for i in range(3)]
+    # Near copies on another host, more than are compared at a time.
+    copied = "\n".join(part(f"copy{k}x", 20) for k in range(5))
+    rows += [(300 + i, f"{copied}\n{part(f'w{i}z', 2)}", None, "b", 0) for i in range(150)]
+    rated = {r.doc_id: r for r in rate_documents(spark, spark.createDataFrame(rows, SCHEMA), max_documents=5).collect()}
+    assert all(rated[i].kept and rated[i].clean_text == part(f"w{i}x", 40) for i in range(150))
+    assert all(not rated[200 + i].kept and rated[200 + i].n_boilerplate_words == 60 for i in range(3))
+    assert all(rated[300 + i].kept and rated[300 + i].n_boilerplate_words == 0 for i in range(150))
+
+
 def test_an_empty_table_gives_an_empty_table(spark):
     assert rate_documents(spark, spark.createDataFrame([], SCHEMA)).collect() == []
