@@ -2,7 +2,7 @@
 
 Three forms are always secrets: a value assigned to a password-like name, an access key id
 and a long hexadecimal string. Besides, every run of characters of one class (hexadecimal
-or base-64) is a candidate. A window slides over it, and the Shannon entropy of the
+or base-64) is a candidate, less the secrets found in it before. A window slides over it, and the Shannon entropy of the
 window follows from character counts that change by one character in and one out a step.
 Where it reaches the class's limit, the characters are too random for words, and the
 stretch is reported unless an allow-list knows it as harmless.
@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import match_spans, of_kind, spans_text
+from quarry.llm.words import SPANS, match_spans, of_kind, spans_text
 from quarry.sources.tables import read_table
 
 ASSIGNED = (
@@ -85,13 +85,41 @@ def _random_stretch(run: Column, characters: str, limit: float) -> Column:
     return F.aggregate(steps, start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
-def _random_spans(text: Column, name: str, characters: str, limit: float, order: int) -> Column:
-    """Random stretches of one character class that the allow-list doesn't know. Both
-    letters and digits must occur, as they do in keys but not in words or numbers."""
+def _without(runs: Column, others: Column) -> Column:
+    """What the ``others`` leave of every run, in pieces of at least one window."""
+
+    def pieces(run: Column) -> Column:
+        cuts = F.filter(others, lambda o: (o["start"] < run["end"]) & (run["start"] < o["end"]))
+        cuts = F.sort_array(F.transform(cuts, lambda o: F.struct(o["start"].alias("start"), o["end"].alias("end"))))
+        end = F.struct(run["end"].alias("start"), run["end"].alias("end"))
+        piece = lambda start, end: F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            F.substring(run["match"], start - run["start"] + 1, end - start).alias("match"),
+        )
+        return F.aggregate(
+            F.concat(cuts, F.array(end)),
+            F.struct(run["start"].alias("at"), F.array().cast(SPANS).alias("pieces")),
+            lambda done, cut: F.struct(
+                F.greatest(done["at"], cut["end"]).alias("at"),
+                F.when(cut["start"] - done["at"] < WINDOW, done["pieces"])
+                .otherwise(F.concat(done["pieces"], F.array(piece(done["at"], cut["start"]))))
+                .alias("pieces"),
+            ),
+            lambda done: done["pieces"],
+        )
+
+    return F.flatten(F.transform(runs, pieces))
+
+
+def _random_spans(text: Column, others: Column, name: str, characters: str, limit: float, order: int) -> Column:
+    """Random stretches of one character class, outside the ``others``, that the allow-list
+    doesn't know. Both letters and digits must occur, as they do in keys but not in words
+    or numbers."""
     letters = characters.replace("-", "") + "-"
     pattern = f"[{letters}]{{{WINDOW},}}"
     mixed = F.filter(
-        match_spans(text, pattern),
+        _without(match_spans(text, pattern), others),
         lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]") & ~s["match"].rlike(ALLOWED)
         & ~F.substring(text, F.greatest(s["start"] - 15, F.lit(1)), F.least(s["start"], F.lit(16))).rlike(ALLOWED_BEFORE),
     )
@@ -111,13 +139,6 @@ def _random_spans(text: Column, name: str, characters: str, limit: float, order:
     )
 
 
-def _apart(spans: Column, others: Column) -> Column:
-    """The ``spans`` that overlap none of the ``others``."""
-    return F.filter(
-        spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
-    )
-
-
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every row of ``docs`` with the secrets in its whole text, in two arrays of structs
     (order, start, end, kind, match) sorted by start: ``known_secrets`` by form (kinds
@@ -141,12 +162,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["order"] - b["order"]),
     )
     found = docs.withColumn("known_secrets", known)
-    hex_class, text_class = (
-        _random_spans(full, name, characters, limit, 3 + i) for i, (name, characters, limit) in enumerate(CLASSES)
-    )
-    found = found.withColumn("random_secrets", _apart(hex_class, F.col("known_secrets")))
+    found = found.withColumn("random_secrets", _random_spans(full, F.col("known_secrets"), *CLASSES[0], 3))
     others = F.concat("known_secrets", "random_secrets")
-    both = F.concat("random_secrets", _apart(text_class, others))
+    both = F.concat("random_secrets", _random_spans(full, others, *CLASSES[1], 4))
     return found.withColumn("random_secrets", F.array_sort(both, lambda a, b: a["start"] - b["start"]))
 
 
