@@ -5,7 +5,8 @@ and a long hexadecimal string. Besides, every run of characters of one class (he
 or base-64) is a candidate, less the secrets found in it before. A window slides over it, and the Shannon entropy of the
 window follows from character counts that change by one character in and one out a step.
 Where it reaches the class's limit, the characters are too random for words, and the
-stretch is reported unless an allow-list knows it as harmless.
+stretch is reported. Texts that an allow-list knows as harmless count as one repeated
+character, so they hide nothing but themselves.
 
 The scan is one pass of built-in expressions over each text: no shuffle, no Python.
 """
@@ -34,16 +35,32 @@ CLASSES = (
     ("hex", "0123456789abcdefABCDEF", 3.0),
     ("base64", string.ascii_letters + string.digits + "+/_-", 3.7),
 )
-#: Random-looking strings that are no secrets: UUIDs, alphabets and placeholders.
+#: Random-looking texts that are no secrets: UUIDs, alphabets, placeholders and the key of
+#: AWS's manuals. Each has one length.
 ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|0123456789|abcdefghij|example|placeholder|xxxx"
+    "(?<![0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])",
+    "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    string.ascii_lowercase,
+    "0123456789abcdef",
+    "placeholder",
+    "abcdefghij",
+    "0123456789",
+    "example",
 )
+_ALLOWED_LENGTHS = (36, *map(len, ALLOWED[1:]))
 #: Labels of published checksums, looked for right before a string.
 ALLOWED_BEFORE = r"(?i)(sha-?[0-9]{1,3}|md5|checksum|digest|integrity|commit)[\x20:=\"'-]*$"
 
 _PLAIN = "array<struct<order:int,start:int,end:int,kind:string,match:string>>"
 
 
+def _without_allowed(run: Column) -> Column:
+    """A run with every allowed text in it replaced by as many equal characters."""
+    for pattern, length in zip(ALLOWED, _ALLOWED_LENGTHS):
+        run = F.regexp_replace(run, f"(?i){pattern}", "a" * length)
+    return run
+
+
 def _random_stretch(run: Column, characters: str, limit: float) -> Column:
     """Of a run of ``characters``: struct (first, last), the first and the last position
     at which a window of high entropy ends; nulls if there is none."""
@@ -113,17 +130,16 @@ def _without(runs: Column, others: Column) -> Column:
 
 
 def _random_spans(text: Column, others: Column, name: str, characters: str, limit: float, order: int) -> Column:
-    """Random stretches of one character class, outside the ``others``, that the allow-list
-    doesn't know. Both letters and digits must occur, as they do in keys but not in words
-    or numbers."""
+    """Random stretches of one character class, outside the ``others``. Both letters
+    and digits must occur, as they do in keys but not in words or numbers."""
     letters = characters.replace("-", "") + "-"
     pattern = f"[{letters}]{{{WINDOW},}}"
     mixed = F.filter(
         _without(match_spans(text, pattern), others),
-        lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]") & ~s["match"].rlike(ALLOWED)
+        lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]")
         & ~F.substring(text, F.greatest(s["start"] - 15, F.lit(1)), F.least(s["start"], F.lit(16))).rlike(ALLOWED_BEFORE),
     )
-    placed = F.transform(mixed, lambda s: F.struct(s.alias("s"), _random_stretch(s["match"], characters, limit).alias("r")))
+    placed = F.transform(mixed, lambda s: F.struct(s.alias("s"), _random_stretch(_without_allowed(s["match"]), characters, limit).alias("r")))
     start = lambda x: x["s"]["start"] + x["r"]["first"] - (WINDOW - 1)
     return F.transform(
         F.filter(placed, lambda x: x["r"]["first"].isNotNull()),
