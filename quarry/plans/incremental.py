@@ -1,16 +1,16 @@
 """Incremental jobs: stored partial results that follow newly ingested rows.
 
 Rows belong to the time window of their ``ingested_at``. The job stores each window's
-partial result together with the window's number of rows and a checksum of their ids. A
-later run computes only windows that are new or whose rows changed, all in one pass, and
+partial result together with the window's number of rows and a checksum of their ids and
+of all that the result depends on. A later run computes only windows that are new or whose rows changed, all in one pass, and
 merges the stored partial results for the answer. So rows that arrive late, in a window
 merged before or in an earlier empty one, are counted like all others, and a run without
-new rows computes nothing anew.
+new rows computes nothing anew. A table corrected or replaced in place gets new results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,17 +32,29 @@ def window_start(width_seconds: int) -> Column:
     return F.coalesce(start, F.lit(-1)).alias("window")
 
 
+def rows_checksum(columns: Sequence[str]) -> Column:
+    """A checksum of a group's rows in any order. It is a sum, so equal rows don't cancel
+    out, and it tells a null from a missing value in another column."""
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return F.sum(row.cast("decimal(20,0)"))
+
+
 def stored_partials(
-    rows: DataFrame, log: ProgressLog, width_seconds: int, summarize: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    log: ProgressLog,
+    width_seconds: int,
+    summarize: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
 ) -> DataFrame | None:
-    """The partial results of all windows of ``rows``, or None without rows.
+    """The partial results of all windows of ``rows``, or None without rows. They depend on
+    ``columns`` only: a window in which one of these changed is computed anew.
     ``summarize`` turns rows with a ``window`` column into partial results with one. One
     number triple per window reaches the driver: a few hundred for years of weeks."""
     if width_seconds < 1:
         raise ValueError("the batch width must be at least one second")
     rows = rows.withColumn("window", window_start(width_seconds))
-    seen = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line_id")).alias("ids"))
-    current = {f"{r['window']}:{r['n']}:{r['ids']}": int(r["window"]) for r in seen.collect()}
+    seen = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), rows_checksum(columns).alias("checksum"))
+    current = {f"{r['window']}:{r['n']}:{r['checksum']}": int(r["window"]) for r in seen.collect()}
     if not current:
         return None
 
@@ -72,7 +84,7 @@ def word_count_incremental(spark: SparkSession, tables_dir: str, batch_days: int
     width = int(batch_days * SECONDS_PER_DAY)
     log = ProgressLog(spark, job_dir(spark, "word_count_windows", fingerprint(tables_dir.rstrip("/"), width)))
     count = lambda rows: txt.document_term_counts(rows, "window")
-    partials = stored_partials(corpus_lines(spark, tables_dir), log, width, count)
+    partials = stored_partials(corpus_lines(spark, tables_dir), log, width, count, ["line_id", "text"])
     if partials is None:
         return spark.createDataFrame([], "word string, n bigint")
     counts = partials.groupBy("word").agg(F.sum("n").alias("n"))
@@ -136,7 +148,7 @@ def numeric_profile_incremental(spark: SparkSession, tables_dir: str, batch_days
     width = int(batch_days * SECONDS_PER_DAY)
     log = ProgressLog(spark, job_dir(spark, "numeric_profile_windows", fingerprint(tables_dir.rstrip("/"), width)))
     summarize = lambda rows: num.file_statistics(rows, ["window"])
-    partials = stored_partials(number_lines(spark, tables_dir), log, width, summarize)
+    partials = stored_partials(number_lines(spark, tables_dir), log, width, summarize, ["line_id", "file_name", "line"])
     if partials is None:
         return spark.createDataFrame(
             [], "file_name string, valid boolean, n_values bigint, max_value double, norm_mean double, norm_stddev double"

@@ -174,6 +174,13 @@ def test_incremental_and_stream_profiles_equal_batch(spark, out_dir, small_dir):
     assert normalized(streams.numeric_profile_stream(spark, small_dir).collect()) == normalized(expected)
 
 
+def test_incremental_profile_follows_corrected_numbers_and_names(spark, out_dir, tmp_path):
+    for files in ({"a": ["1 2", "3"]}, {"a": ["1 2", "5"]}, {"b": ["1 2", "5"]}):
+        lines(spark, files).write.mode("overwrite").parquet(str(tmp_path / "number_lines.parquet"))
+        got = incremental.numeric_profile_incremental(spark, str(tmp_path)).collect()
+        assert normalized(got) == normalized(numeric_jobs.numeric_profile(spark, str(tmp_path)).collect())
+
+
 def test_column_operators_against_numpy(spark):
     values = [3.0, -1.5, None, 8.0, 0.25, 8.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v double")
