@@ -3,9 +3,9 @@
 1. Windows as long as an item are laid over a document wherever it shares a five-word
    shingle with the item set. A stretch that shares none can't be similar to any item, so
    no other place needs a window.
-2. Every window and item gets a 64-bit SimHash of its words. Fingerprints are cut into one
-   block more than the largest distance allowed, so two within that distance agree in a
-   whole block; joining on the blocks finds all of them.
+2. Every window's and item's shingles are put in one order, that of their hashes. Two texts
+   that share 80% of their shingles share one of the first fifth of each; joining on these
+   finds all of them.
 3. Candidates are compared exactly: shingles weighted by how often they occur, and the sum
    of the smaller weights over the sum of the larger ones must reach 80%.
 
@@ -15,7 +15,7 @@ for that is joined by shuffles. All steps are built-in expressions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import with_window_hashes, word_hashes, words
@@ -25,38 +25,22 @@ from quarry.sources.tables import read_table
 SHINGLE = 5
 #: Least similarity, in percent.
 PERCENT = 80
-#: Blocks of a fingerprint, of four bits each. Fingerprints up to BLOCKS - 1 bits apart are
-#: found; texts that differ in one word of ten are about ten bits apart.
-BLOCKS = 16
-
-
-def simhash(hashes: Column) -> Column:
-    """The 64-bit SimHash of an array of word hashes: each bit is what most words have."""
-    ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(63)),
-        F.lit(0).cast("long"),
-        lambda done, bit: done.bitwiseOR(
-            F.when(2 * ones(bit) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(
-                F.lit(0).cast("long")
-            )
-        ),
-    )
 
 
-def _fingerprinted(df: DataFrame) -> DataFrame:
-    """Add to texts given by their words' hashes (column hashes): print (SimHash) and
-    weighted (each shingle with the number of its occurrence, so that equal ones differ)."""
-    df = df.withColumn("print", simhash(F.col("hashes")))
+def _with_weighted(df: DataFrame) -> DataFrame:
+    """Add to texts given by their words' hashes (column hashes): weighted, each shingle with
+    the number of its occurrence, so that equal ones differ, in order."""
     df = with_window_hashes(df, "hashes", SHINGLE, "shingles").withColumn("shingles", F.sort_array("shingles"))
     times = lambda h, i: F.struct(h.alias("h"), (i + 1 - F.array_position("shingles", h)).alias("time"))
     return df.withColumn("weighted", F.transform("shingles", times)).drop("shingles")
 
 
-def _by_block(df: DataFrame) -> DataFrame:
-    """A row for each block of the fingerprint, with the block's number and value."""
-    value = lambda i: F.shiftrightunsigned("print", 4 * i).bitwiseAND(F.lit(15))
-    return df.select("*", F.posexplode(F.array(*[value(i) for i in range(BLOCKS)])).alias("block", "value"))
+def _first_shingles(df: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with a row for each of a text's first shingles: as many as it can't all
+    lack in common with a similar text."""
+    n = F.size("weighted")
+    first = F.slice("weighted", F.lit(1), n - F.ceil(PERCENT * n / 100).cast("int") + 1)
+    return df.select(*columns, F.explode_outer(first).alias("first")).select(*columns, "first.*")
 
 
 def find_benchmark_passages(
@@ -78,7 +62,7 @@ def find_benchmark_passages(
     under it. Other columns are not read; empty tables give an empty one.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.lower(F.col(item_text))).alias("hashes"))
-    items = _fingerprinted(items.where(F.size("hashes") >= SHINGLE))
+    items = _with_weighted(items.where(F.size("hashes") >= SHINGLE))
     items = materialize(spark, items.withColumn("size", F.size("hashes")))
     ordered = with_window_hashes(items.select("size", "hashes"), "hashes", SHINGLE, "shingles")
     seeds = ordered.select("size", F.posexplode_outer("shingles").alias("offset", "h")).distinct()
@@ -100,16 +84,11 @@ def find_benchmark_passages(
         F.transform(F.slice("words", w["start"] + 1, w["size"]), lambda x: F.xxhash64(x)).alias("hashes"),
     )
     held = held.select("doc_id", "page", F.explode_outer(F.transform("windows", cut)).alias("w"))
-    held = materialize(spark, _fingerprinted(held.select("doc_id", "page", "w.*")).drop("hashes"))
+    held = materialize(spark, _with_weighted(held.select("doc_id", "page", "w.*")).drop("hashes"))
 
-    item_blocks = _by_block(items.select("item_id", "size", "print")).withColumnRenamed("print", "item_print")
-    pairs = (
-        _by_block(held.select("page", "start", "size", "print"))
-        .join(item_blocks, ["size", "block", "value"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
-        .select("page", "start", "size", "item_id")
-        .distinct()
-    )
+    item_firsts = broadcast_if_small(spark, _first_shingles(items, "item_id", "size"))
+    pairs = _first_shingles(held, "page", "start", "size").join(item_firsts, ["size", "h", "time"])
+    pairs = pairs.select("page", "start", "size", "item_id").distinct()
     both = F.size(F.array_intersect("weighted", "item_weighted"))
     pairs = (
         pairs.join(held, ["page", "start", "size"])

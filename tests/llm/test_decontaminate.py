@@ -50,6 +50,16 @@ def test_leaks_match_all_windows(spark):
     assert all(r.percent >= 80 for r in rows)
 
 
+def test_passages_at_the_limit_are_found(spark):
+    rng = random.Random(3)
+    some = lambda n: [f"w{rng.randint(0, 99999)}" for _ in range(n)]
+    items = [some(184) for _ in range(400)]
+    docs = [(i, " ".join([*item[:164], *some(20)]), None, None, None) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    rows = find_benchmark_passages(spark, spark.createDataFrame(docs, SCHEMA), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.percent) for r in rows) == [(i, i, 80) for i in range(len(items))]
+
+
 def test_the_documents_table_and_empty_tables(spark, small_dir):
     docs, items = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     rows = find_benchmark_leaks(spark, small_dir).collect()
