@@ -17,6 +17,7 @@ from quarry.llm.mixing import mix_documents
 from quarry.llm.quality import rate_documents
 from quarry.llm.similar_sets import link_near_duplicates
 from quarry.llm.token_files import default_tokenizer, read_token_files, write_token_files
+from quarry.plans.common import materialize
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -33,14 +34,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id. Documents
-    without an id can't be chosen or told apart, and stay."""
-    groups = link_near_duplicates(spark, docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    """Of each group of near duplicates the document with the smallest id, or one without an
+    id if none has one. Documents without words are copies only if id and text are equal."""
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    groups = link_near_duplicates(spark, hashed, "hash").withColumnRenamed("doc_id", "hash").distinct()
+    wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash")
+    first = hashed.drop("text").join(groups, "hash").groupBy("component_id", wordless).agg(F.min(row).alias("row"))
+    first = materialize(spark, first.select(F.col("row.doc_id").alias("id"), F.col("row.hash").alias("hash")))
     same = "same_text" + "_" * max(map(len, docs.columns))  # longer than any column's name
-    chosen = docs.join(first, "doc_id", "left_semi").withColumn(same, F.xxhash64("text"))
-    chosen = chosen.dropDuplicates(["doc_id", same]).drop(same).select(docs.columns)
-    return chosen.union(docs.where("doc_id is null"))
+    chosen = (F.xxhash64(docs["text"]) == first["hash"]) & docs["doc_id"].eqNullSafe(first["id"])
+    kept = docs.join(first, chosen, "left_semi").withColumn(same, F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", same]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def test_stages_drop_what_they_should(spark, tmp_path, out_dir):
     assert {r.doc_id for r in final} <= set(range(30)) and len(final) > 30
 
 
+def test_copies_without_an_id_are_dropped(spark, small_dir):
+    a, b = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(i, t, "en", "s", 1) for i, t in [(7, a), (None, a), (None, f"{a} more"), (None, b), (None, b), (None, f"{b} more")]]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (7, "a")]
+
+
 def test_stages_take_odd_and_empty_tables(spark, small_dir):
     odd = with_clashing_columns(odd_documents(spark), "text_hash", "copy", "same", "page")
     for name, stage in corpus_pipeline.STAGES:
