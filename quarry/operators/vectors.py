@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import NUMBER_PATTERN
+from quarry.functions.numbers import is_number
 from quarry.functions.vectors import all_finite
 
-WELL_FORMED_LINE = f"^({NUMBER_PATTERN})( ({NUMBER_PATTERN}))*\\z"
-
 
 class InvalidPointsError(ValueError):
     """The points of a dataset cannot be clustered as they are."""
@@ -24,9 +22,10 @@ class InvalidPointsError(ValueError):
 def vector_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per line: point_id, dataset, the ``carry`` columns, well_formed, features (null
     unless well formed), n_dim, finite (null unless well formed)."""
-    trimmed = F.rtrim(F.col("line"))
-    well_formed = trimmed.rlike(WELL_FORMED_LINE)
-    features = F.when(well_formed, F.split(trimmed, " ", -1).cast("array<double>"))
+    tokens = F.split(F.rtrim(F.col("line")), " ", -1)
+    # Number by number: one pattern for a whole line overflows the stack on long lines.
+    well_formed = F.forall(tokens, is_number)
+    features = F.when(well_formed, tokens.cast("array<double>"))
     return (
         lines.select(
             "point_id", "dataset", *carry, well_formed.alias("well_formed"), features.alias("features")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
+from quarry.functions.numbers import NUMBER_PATTERN
 from quarry.functions.vectors import all_finite, nearest_distance_by_set
 from quarry.operators import vectors as vec
 from quarry.plans.common import materialize, spread_input, write_table
@@ -67,11 +68,13 @@ FROM ({WEIGHTED_POINTS_SQL}) p JOIN (
 
 PARSE_VECTORS_SQL = f"SELECT point_id, features FROM ({PARSED_VECTORS_SQL})"
 
+_NUMBERS = f"({NUMBER_PATTERN})( ({NUMBER_PATTERN}))*"
+
 # Lines that are not one-space separated numbers are malformed; well-formed lines with
 # a NaN or infinite coordinate are non-finite.
 BAD_VECTOR_LINES_SQL = f"""
 WITH r AS (
-    SELECT dataset, point_id, line, regexp_full_match(rtrim(line, ' '), '{vec.WELL_FORMED_LINE}') AS well_formed
+    SELECT dataset, point_id, line, regexp_full_match(rtrim(line, ' '), '{_NUMBERS}') AS well_formed
     FROM vector_lines
 )
 SELECT dataset, point_id, line,

@@ -3,6 +3,10 @@ malformed numbers and lines are made up for these tests."""
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import number_tokens, parse_number
@@ -48,3 +52,20 @@ def test_scoring_needs_no_weights(spark, tmp_path):
         str(tmp_path / "center_sets.parquet")
     )
     assert tuple(cluster_jobs.kmedian_cost(spark, str(tmp_path), "s").first()) == (4, 1.5)
+
+
+LONG_LINE = """
+from pyspark.sql import SparkSession
+from quarry.operators.vectors import bad_vector_lines, parse_vectors
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+schema = "point_id long, dataset string, line string"
+line = " ".join(["1.25"] * 20000)
+assert len(parse_vectors(spark.createDataFrame([(1, "d", line)], schema)).first().features) == 20000
+bad = [(i, "d", x) for i, x in enumerate([line + " 1,5", line + "  2", " " + line, line])]
+assert sorted(r.point_id for r in bad_vector_lines(spark.createDataFrame(bad, schema)).collect()) == [0, 1, 2]
+"""
+
+
+def test_a_fresh_session_parses_lines_of_any_length():
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", LONG_LINE], check=True, timeout=300, cwd=root)
