@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,16 +44,7 @@ _ROUNDS = 60
 @F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of runs of characters other than space and tab to CR; 0 for a null text."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    starts = ~blank
-    starts[1:] &= blank[:-1]
-    firsts = ends[:-1][ends[:-1] < ends[1:]] - ends[0]
-    starts[firsts] = ~blank[firsts]
-    before = np.concatenate([[0], np.cumsum(starts)])
-    return pa.array(np.diff(before[ends - ends[0]]), pa.int64())
+    return pc.count_substring_regex(pc.fill_null(texts, ""), r"[^\x20\x09-\x0D]+").cast(pa.int64())
 
 
 def weights_in_turn(sources: list[str | None], weights: tuple[float, ...] = WEIGHTS) -> dict[str | None, float]:

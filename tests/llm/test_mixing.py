@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
@@ -48,3 +50,19 @@ def test_odd_rows_and_an_empty_table(spark):
     assert len(rows) == docs.count() and all(0 <= r.mix_copies <= 2 and r.size == "extra" for r in rows)
     assert all(r.mix_copies == 1 for r in rows if not r.mix_size)
     assert mix_documents(spark, spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+COUNTING = """
+import resource
+import pyarrow as pa
+from quarry.llm.mixing import word_count
+texts = pa.array(["two words" + " more" * 20_000] * 400)
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+assert word_count.func(texts).to_pylist() == [20_002] * 400
+print(1024 * (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) / texts.nbytes)
+"""
+
+
+def test_counting_words_needs_little_memory_beside_the_texts():
+    out = subprocess.run([sys.executable, "-c", COUNTING], check=True, timeout=300, capture_output=True, text=True)
+    assert float(out.stdout) < 2
