@@ -32,3 +32,15 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         both = left.join(moves, F.col("b") == F.col("from")).select("a", F.col("to").alias("b"))
         edges = materialize(spark, both.where("a != b").distinct())
     return labels if labels is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def with_smallest_ids(spark: SparkSession, named: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents (doc_id, name and size n of their set) with the smallest id of their
+    component: doc_id, n_shingles, component_id. ``roots`` (node, root) holds the sets that
+    are connected with others. Empty sets are connected with nothing."""
+    label = F.when(F.col("n") > 0, F.coalesce("root", "name"))
+    named = named.join(roots, F.col("name") == F.col("node"), "left").select("doc_id", "n", label.alias("label"))
+    smallest = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
+    grouped = named.join(materialize(spark, smallest), "label", "left")
+    component = F.coalesce("smallest", "doc_id").alias("component_id")
+    return grouped.select("doc_id", F.col("n").alias("n_shingles"), component)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, with_smallest_ids
 from quarry.llm.set_trie import PERCENT, linked_groups
 from quarry.llm.shingles import mixed, window_hashes, word_hashes
 from quarry.plans.common import materialize
@@ -140,16 +140,19 @@ def _joined(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _links(spark: SparkSession, sets: DataFrame, clusters: DataFrame, block_sets: int) -> DataFrame:
+def join_clusters(
+    spark: SparkSession, sets: DataFrame, clusters: DataFrame, block_sets: int = BLOCK_SETS, joined=_joined
+) -> DataFrame:
     """Components of the similar sets: node and root. ``sets``: name, n, tokens;
-    ``clusters``: node and root, within which all links lie."""
+    ``clusters``: node and root, within which all links lie. ``joined`` finds the links
+    (a, b) within a few sets, an Arrow table of name, n, tokens and label."""
     placed = clusters.select(F.col("root").alias("cluster"), F.col("node").alias("name"), F.col("node").alias("label"))
     sizes = placed.groupBy("cluster").agg(F.ceil(F.count("*") / block_sets).alias("blocks"))
     placed = materialize(spark, placed.join(sizes, "cluster"))
     block = F.pmod(F.xxhash64("name"), F.col("blocks")).alias("block")
     schema = "a long, b long"
     join_groups = lambda rows, *keys: (
-        rows.join(sets, "name").groupBy("cluster", *keys).applyInArrow(_joined, schema)
+        rows.join(sets, "name").groupBy("cluster", *keys).applyInArrow(joined, schema)
     )
     links = materialize(spark, join_groups(placed.withColumn("block", block), "block"))
     roots = connected_components(spark, links)
@@ -208,14 +211,8 @@ def link_near_duplicates(
     first = places.groupBy("token").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first != last")
     near = places.join(materialize(spark, first), "token").where("name != first")
     clusters = connected_components(spark, near.select(F.col("name").alias("a"), F.col("first").alias("b")))
-    roots = _links(spark, sets.select("name", "n", "tokens"), clusters, block_sets)
-
-    label = F.when(F.col("n") > 0, F.coalesce("root", "name"))
-    named = named.join(roots, F.col("name") == F.col("node"), "left").select("doc_id", "n", label.alias("label"))
-    smallest = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
-    grouped = named.join(materialize(spark, smallest), "label", "left")
-    component = F.coalesce("smallest", "doc_id").alias("component_id")
-    return grouped.select("doc_id", F.col("n").alias("n_shingles"), component)
+    roots = join_clusters(spark, sets.select("name", "n", "tokens"), clusters, block_sets)
+    return with_smallest_ids(spark, named, roots)
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
