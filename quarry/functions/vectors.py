@@ -9,6 +9,7 @@ squared coordinate differences in dimension order, so they give identical number
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -235,3 +236,42 @@ def cluster_sums_of(centers) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
         )
 
     return sums
+
+
+def _exponentials(seed: int, round_no: int, ids: np.ndarray) -> np.ndarray:
+    """-ln(u) of every point for a round, as ``quarry.functions.sampling`` defines u."""
+    start = hashlib.md5(f"{seed}:{round_no}:".encode())
+    found = np.empty(len(ids))
+    for i, point_id in enumerate(ids.tolist()):
+        one = start.copy()
+        one.update(str(point_id).encode())
+        found[i] = int.from_bytes(one.digest()[:6], "big")
+    return -np.log((found + 0.5) / 2.0**48)
+
+
+REPRESENTATIVES = "point_id long, weight long, features array<double>"
+
+
+def representatives_of(k: int, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function for ``applyInPandas`` over one group of points (point_id, features) that
+    draws up to ``k`` of them as seeds of the group and weights each by the number of points
+    nearest to it, ties to the earlier draw (columns ``REPRESENTATIVES``)."""
+
+    def represent(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, matrix = pdf["point_id"].to_numpy(), np.stack(pdf["features"].to_numpy())
+        nearest, owner, drawn = np.full(len(ids), np.inf), np.zeros(len(ids), np.int64), []
+        while len(drawn) < k:
+            keys = _exponentials(seed, len(drawn), ids)
+            if drawn:
+                keys = np.divide(keys, nearest, out=np.full(len(ids), np.inf), where=nearest > 0)
+                if not (nearest > 0).any():
+                    break
+            new = int(np.lexsort((ids, keys))[0])
+            distance = nearest_distances(matrix, matrix[new : new + 1])
+            owner[distance < nearest] = len(drawn)
+            np.minimum(nearest, distance, out=nearest)
+            drawn.append(new)
+        weights = np.bincount(owner, minlength=len(drawn))
+        return pd.DataFrame({"point_id": ids[drawn], "weight": weights, "features": list(matrix[drawn])})
+
+    return represent

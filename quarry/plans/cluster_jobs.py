@@ -13,7 +13,7 @@ seeding and refinement from that copy (see ``quarry.plans.seeding``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from quarry.functions.numbers import NUMBER_PATTERN
 from quarry.functions.vectors import all_finite, nearest_distance_by_set
 from quarry.operators import vectors as vec
 from quarry.plans.common import materialize, spread_input, write_table
-from quarry.plans.seeding import refine, seed_centers
+from quarry.plans.seeding import Refinement, refine, seed_centers
 from quarry.session import file_versions, fingerprint, job_dir, run_dir
 from quarry.sources.progress import ProgressLog
 from quarry.sources.tables import center_sets, point_weights, vector_lines
@@ -174,7 +174,7 @@ def points_and_centers(spark: SparkSession, tables_dir: str, set_id: str, weight
     return points, centers
 
 
-def _rows_per_dim(centers: Sequence[tuple[int, Sequence[float]]]) -> list[tuple[int, int, float]]:
+def rows_per_dim(centers: Sequence[tuple[int, Sequence[float]]]) -> list[tuple[int, int, float]]:
     return [(int(cid), j, float(x)) for cid, c in centers for j, x in enumerate(c)]
 
 
@@ -270,22 +270,28 @@ def sample_weighted(
     return cl.sample_weighted(cl.seeding_scores(spark, points, centers), seed, round_no)
 
 
-def _stage_points(spark: SparkSession, tables_dir: str, job: str, dataset: str, weighted: bool, params: tuple):
-    """Parse the dataset's lines and join their weights once, writing the rows with
-    their validity flags to the job's progress folder; then validate that stored copy
-    with one cheap scan. Seeding and refinement read only the stored copy."""
+def stage_points(spark: SparkSession, job: str, key: tuple, name: str, parsed: Callable[[], DataFrame]):
+    """The rows of ``parsed`` (point_id, weight, features and the flags of
+    ``vec.vector_rows``) stored once in the progress folder of a job, which ``key`` tells
+    from others; then validated with one cheap scan. Returns the stored rows, their
+    dimension and the progress log. Seeding and refinement read only the stored copy."""
+    log = ProgressLog(spark, job_dir(spark, job, fingerprint(job, *key)))
+    staged = log.load("points")
+    if staged is None:
+        staged = log.record("points", spread_input(spark, parsed(), "point_id"))
+    dim = vec.check_points(vec.point_checks(staged).collect()[0].asDict(), name)
+    return staged, dim, log
+
+
+def stage_dataset(spark: SparkSession, tables_dir: str, job: str, dataset: str, weighted: bool, params: tuple):
+    """The staged points of a dataset, with their stored weights if ``weighted``."""
     weights = point_weights(spark, tables_dir) if weighted else None
     lines = spread_input(spark, vector_lines(spark, tables_dir), "point_id")
     rows = vec.dataset_points(lines, weights, dataset)
-    key = fingerprint(job, file_versions(spark, rows), dataset, weighted, params)
-    log = ProgressLog(spark, job_dir(spark, job, key))
-    staged = log.load("points")
-    if staged is None:
-        # The weight join's partitions may be coalesced. Counting them on the stored copy
-        # doesn't run the join again.
-        rows = materialize(spark, rows) if weighted else rows
-        staged = log.record("points", spread_input(spark, rows, "point_id"))
-    dim = vec.check_points(vec.point_checks(staged).collect()[0].asDict(), dataset)
+    key = (file_versions(spark, rows), dataset, weighted, params)
+    # The weight join's partitions may be coalesced. Counting them on the stored copy
+    # doesn't run the join again.
+    staged, dim, log = stage_points(spark, job, key, dataset, lambda: materialize(spark, rows) if weighted else rows)
     return staged.select("point_id", "weight", "features"), dim, log
 
 
@@ -293,7 +299,7 @@ def seed_centers_job(
     spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET, k: int = 50, seed: int = 42
 ) -> DataFrame:
     """k seeds of a weighted dataset: cluster_id (= draw round), point_id, dim, x."""
-    points, _, log = _stage_points(spark, tables_dir, "seed_centers", dataset, True, (k, seed))
+    points, _, log = stage_dataset(spark, tables_dir, "seed_centers", dataset, True, (k, seed))
     seeds = seed_centers(spark, points, k, seed, log)
     rows = [(r, pid, j, float(x)) for r, pid, f in seeds for j, x in enumerate(f)]
     return spark.createDataFrame(rows, "cluster_id int, point_id bigint, dim int, x double")
@@ -306,14 +312,14 @@ def seeding_trace(
     point_id, total_mass before the draw, the drawn point's probability and the
     k-median cost of the seeds drawn before it. Shares ``seed_centers``' progress, so
     after that job it adds one pass over the stored points."""
-    points, _, log = _stage_points(spark, tables_dir, "seed_centers", dataset, True, (k, seed))
+    points, _, log = stage_dataset(spark, tables_dir, "seed_centers", dataset, True, (k, seed))
     seeds = seed_centers(spark, points, k, seed, log)
     return cl.seeding_trace(spark, points, seeds)
 
 
 def _given_refinement(spark: SparkSession, tables_dir: str, set_id: str, iterations: int):
     dataset, centers = load_centers(spark, tables_dir, set_id)
-    points, dim, log = _stage_points(spark, tables_dir, "refine_centers", dataset, True, (set_id, centers, iterations))
+    points, dim, log = stage_dataset(spark, tables_dir, "refine_centers", dataset, True, (set_id, centers, iterations))
     cl.check_centers(centers, dim, f"center set {set_id!r}")
     return refine(spark, points, centers, iterations, log)
 
@@ -321,7 +327,7 @@ def _given_refinement(spark: SparkSession, tables_dir: str, set_id: str, iterati
 def refine_centers(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_SET, iterations: int = 3) -> DataFrame:
     """Final centers (cluster_id, dim, x) after refining a stored set, published as a table."""
     result = _given_refinement(spark, tables_dir, set_id, iterations)
-    rows = spark.createDataFrame(_rows_per_dim(result.centers), "cluster_id int, dim int, x double")
+    rows = spark.createDataFrame(rows_per_dim(result.centers), "cluster_id int, dim int, x double")
     return write_table(spark, rows, "refine_centers", "centers")
 
 
@@ -333,21 +339,28 @@ def refine_trace(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_SET
     )
 
 
-def _clustering(spark, tables_dir, job, dataset, k, iterations, seed, weighted):
-    """Staged points and the refinement result of the clustering program; resumable
-    from the job's progress log."""
-    points, _, log = _stage_points(spark, tables_dir, job, dataset, weighted, (k, iterations, seed))
+def seed_and_refine(spark: SparkSession, points: DataFrame, k: int, iterations: int, seed: int, log: ProgressLog) -> Refinement:
+    """The clustering program over staged points; resumable from the progress log."""
     seeds = seed_centers(spark, points, k, seed, log)
-    centers = [(r, f) for r, _, f in seeds]
-    return points, refine(spark, points, centers, iterations, log)
+    return refine(spark, points, [(r, f) for r, _, f in seeds], iterations, log)
 
 
-def _cluster(spark, tables_dir, job, dataset, k, iterations, seed, weighted):
-    _, result = _clustering(spark, tables_dir, job, dataset, k, iterations, seed, weighted)
-    rows = [(cid, j, x, result.start_cost, result.final_cost) for cid, j, x in _rows_per_dim(result.centers)]
+def clustering(spark, tables_dir, job, dataset, k, iterations, seed, weighted=False):
+    """Staged points of a dataset and the result of the clustering program."""
+    points, _, log = stage_dataset(spark, tables_dir, job, dataset, weighted, (k, iterations, seed))
+    return points, seed_and_refine(spark, points, k, iterations, seed, log)
+
+
+def publish_centers(spark: SparkSession, job: str, result: Refinement) -> DataFrame:
+    """The final centers by dimension, with both costs, as a table."""
+    rows = [(cid, j, x, result.start_cost, result.final_cost) for cid, j, x in rows_per_dim(result.centers)]
     return write_table(spark, spark.createDataFrame(rows, RESULT_SCHEMA), job, "centers")
 
 
+def _cluster(spark, tables_dir, job, dataset, k, iterations, seed, weighted):
+    return publish_centers(spark, job, clustering(spark, tables_dir, job, dataset, k, iterations, seed, weighted)[1])
+
+
 def cluster_points(
     spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET, k: int = 50, iterations: int = 3, seed: int = 42
 ) -> DataFrame:
@@ -363,7 +376,7 @@ def cluster_points_assignments(
     program with unit weights (point_id, cluster_id, distance), published as a table.
     It shares ``cluster_points``' progress, so after that job it only adds one
     assignment pass over the stored points."""
-    points, result = _clustering(spark, tables_dir, "cluster_points", dataset, k, iterations, seed, False)
+    points, result = clustering(spark, tables_dir, "cluster_points", dataset, k, iterations, seed)
     return write_table(
         spark, cl.assign_clusters(spark, points, result.centers), "cluster_points_assignments", "assignments"
     )
@@ -388,7 +401,7 @@ def cluster_points_k_sweep(
     once for the largest k; the seeds of a smaller k are its first draws."""
     if not ks or any(int(k) < 1 for k in ks):
         raise ValueError("ks must be positive integers")
-    points, _, log = _stage_points(spark, tables_dir, "cluster_points_k_sweep", dataset, False, (max(ks), seed))
+    points, _, log = stage_dataset(spark, tables_dir, "cluster_points_k_sweep", dataset, False, (max(ks), seed))
     seeds = seed_centers(spark, points, max(ks), seed, log)
     rows = []
     for k in sorted(set(int(k) for k in ks)):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import terms
 from quarry.operators import text as ops
 from quarry.plans.common import materialize, spread_input, write_table
 from quarry.sources.tables import corpus_lines
@@ -208,3 +209,16 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct word estimate per corpus file and overall (corpus null)."""
     return ops.approx_vocabulary_size(_rows(spark, tables_dir))
+
+
+def find_phrases(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` word pairs that follow each other far more often than chance: rank,
+    first_word, second_word, n, score (log-likelihood ratio). Copies of a line count once."""
+    documents = ops.read_documents(terms.one_copy(_rows(spark, tables_dir)))
+    return terms.phrases(spark, terms.word_pairs(documents), k)
+
+
+def distinctive_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every corpus file the ``k`` words that set it apart from the others: corpus, rank,
+    word, n, n_files, score. Copies of a line count once."""
+    return terms.distinctive_words(terms.file_term_scores(spark, terms.one_copy(_rows(spark, tables_dir))), k)
