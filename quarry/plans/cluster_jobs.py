@@ -147,10 +147,11 @@ def load_points(
     spark: SparkSession, tables_dir: str, dataset: str, weighted: bool = True
 ) -> tuple[DataFrame, int]:
     """The validated weighted points (point_id, weight, features) of a dataset and
-    their dimension. Raises ``InvalidPointsError`` when the set is unusable."""
+    their dimension. Raises ``InvalidPointsError`` when the set is unusable. The lines are
+    parsed and the weights joined once, into a stored table that is then checked and used."""
     weights = point_weights(spark, tables_dir) if weighted else None
     lines = spread_input(spark, vector_lines(spark, tables_dir), "point_id")
-    rows = vec.dataset_points(lines, weights, dataset)
+    rows = materialize(spark, vec.dataset_points(lines, weights, dataset))
     checks = vec.point_checks(rows).collect()[0].asDict()
     dim = vec.check_points(checks, dataset)
     return rows.select("point_id", "weight", "features"), dim

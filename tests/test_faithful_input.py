@@ -13,6 +13,7 @@ from quarry.functions.numbers import number_tokens, parse_number
 from quarry.functions.vectors import nearest_center_of
 from quarry.operators.vectors import bad_vector_lines
 from quarry.plans import cluster_jobs
+from quarry.streaming.jobs import assign_clusters_stream, word_count_stream
 from tests.helpers import normalized
 
 
@@ -44,6 +45,37 @@ def test_a_replaced_table_gives_new_clusters(spark, out_dir, tmp_path):
     assert normalized(costs(0)) == first
 
 
+def test_streams_start_afresh_when_a_file_is_replaced(spark, out_dir, tmp_path):
+    schema = "line_id long, corpus string, line_no int, text string"
+    folder = tmp_path / "corpus_lines.parquet"
+    folder.mkdir()
+
+    def put(name, text):
+        spark.createDataFrame([(1, "a", 1, text)], schema).toPandas().to_parquet(folder / name)
+        counts = {r.word: r.n for r in word_count_stream(spark, str(tmp_path)).collect()}
+        return counts, len(list(out_dir.glob("quarry/word_count_stream/*/0*")))
+
+    assert put("one.parquet", "old old") == ({"old": 2}, 1)
+    assert put("two.parquet", "more") == ({"old": 2, "more": 1}, 1)  # a new file: the stream goes on
+    assert put("one.parquet", "new") == ({"new": 1, "more": 1}, 2)
+
+
+def test_a_changed_center_set_gives_new_assignments(spark, out_dir, tmp_path):
+    points = [(i, "grid", f"{i} 0") for i in range(4)]
+    spark.createDataFrame(points, "point_id long, dataset string, line string").write.parquet(str(tmp_path / "vector_lines.parquet"))
+    for x in (0.0, 3.0):
+        sets = spark.createDataFrame([("s", "grid", 0, [x, 0.0])], "set_id string, dataset string, cluster_id int, center array<double>")
+        sets.toPandas().to_parquet(tmp_path / "center_sets.parquet")
+        spark.catalog.clearCache()
+        found = assign_clusters_stream(spark, str(tmp_path), "s").collect()
+        assert sorted((r.point_id, r.distance) for r in found) == [(i, abs(i - x)) for i in range(4)]
+
+
+def test_scoring_parses_the_lines_once(spark, out_dir, small_dir):
+    points, _ = cluster_jobs.load_points(spark, small_dir, "forest")
+    assert not any("vector_lines" in name or "point_weights" in name for name in points.inputFiles())
+
+
 def test_scoring_needs_no_weights(spark, tmp_path):
     points = spark.createDataFrame([(i, "grid", f"{i} 0") for i in range(4)], "point_id long, dataset string, line string")
     centers = [("s", "grid", 0, [0.0, 0.0])]
