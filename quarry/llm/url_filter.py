@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from quarry.plans.common import materialize
 
-#: Longest name in the domain name system; longer hosts have no domains to look up.
-MAX_HOST = 253
+#: Longest name in the domain name system, and the most labels it can have. A longer host
+#: can't be listed itself, but its parent domains can.
+MAX_NAME, MAX_LABELS = 253, 127
 
 
 def address(url: Column) -> Column:
@@ -33,9 +34,9 @@ def _lookups(url: Column) -> Column:
     """The names under which a list may hold a URL: its address, its host and all parents."""
     whole = address(url)
     labels = F.split(F.regexp_extract(whole, r"^[^/?#]*", 0), r"\.")
-    parents = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    short = F.length(F.regexp_extract(whole, r"^[^/?#]*", 0)) <= MAX_HOST
-    return F.array_distinct(F.concat(F.array(whole), F.when(short, parents).otherwise(F.array().cast("array<string>"))))
+    last = F.slice(labels, F.greatest(F.size(labels) - MAX_LABELS + 1, F.lit(1)), F.lit(MAX_LABELS))
+    parents = F.transform(last, lambda _, i: F.array_join(F.slice(last, i + 1, F.size(last)), "."))
+    return F.array_distinct(F.concat(F.array(whole), F.filter(parents, lambda name: F.length(name) <= MAX_NAME)))
 
 
 def active_intervals(changes: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ CAPTURES = [
     ("http://bad.example", None, []),
     (None, date(2025, 1, 20), []),
     ("", date(2025, 1, 20), []),
-    ("a." * 20_000 + "bad.example", date(2025, 1, 20), []),
+    ("a." * 20_000 + "bad.example", date(2025, 1, 20), ["bad.example"]),
+    ("http://" + "a" * 300 + ".bad.example/x", date(2025, 1, 20), ["bad.example"]),
 ]
 
 
