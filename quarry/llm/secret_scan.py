@@ -132,7 +132,7 @@ def _without(runs: Column, others: Column) -> Column:
 def _random_spans(text: Column, others: Column, name: str, characters: str, limit: float, order: int) -> Column:
     """Random stretches of one character class, outside the ``others``. Both letters
     and digits must occur, as they do in keys but not in words or numbers."""
-    letters = characters.replace("-", "") + "-"
+    letters = characters.replace("-", "") + "-" * characters.count("-")  # last, so that it makes no range
     pattern = f"[{letters}]{{{WINDOW},}}"
     mixed = F.filter(
         _without(match_spans(text, pattern), others),
