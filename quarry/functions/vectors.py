@@ -2,7 +2,7 @@
 
 Distances to a handful of centers are built-in expressions. Distances from every
 point to all k centers of a set, the hot loop of clustering, run as Arrow-batched
-pandas UDFs: numpy computes a batch of points against all centers at once, which is
+functions: numpy computes a batch of points against all centers at once, which is
 several times faster than Spark's interpreted higher-order functions. Both add the
 squared coordinate differences in dimension order, so they give identical numbers.
 """
@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,18 +60,28 @@ def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _usable(features: pd.Series, dim: int) -> tuple[np.ndarray, np.ndarray]:
+def _usable(features: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Mask of the rows holding a vector of ``dim`` finite coordinates, and those
-    vectors stacked as a matrix."""
-    ok = np.array([f is not None and len(f) == dim for f in features], dtype=bool)
-    matrix = np.stack(features[ok].to_numpy()) if ok.any() else np.zeros((0, dim))
-    if matrix.size:
-        finite = np.isfinite(matrix).all(axis=1)
+    vectors as a matrix, which is the column's own memory if all rows are usable."""
+    ok = pc.fill_null(pc.list_value_length(features), -1).to_numpy(zero_copy_only=False) == dim
+    kept = features if ok.all() else features.filter(pa.array(ok))
+    matrix = kept.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    finite = np.isfinite(matrix).all(axis=1)
+    if not finite.all():
         ok[np.flatnonzero(ok)[~finite]] = False
         matrix = matrix[finite]
     return ok, matrix
 
 
+def _spread(values: np.ndarray, ok: np.ndarray) -> pa.Array:
+    """``values`` at the places of ``ok``, nulls elsewhere."""
+    if ok.all():
+        return pa.array(values)
+    full = np.zeros(len(ok), values.dtype)
+    full[ok] = values
+    return pa.array(full, mask=~ok)
+
+
 def _nearest(matrix: np.ndarray, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of the nearest center (the first on ties) and the distance to it,
     for every row of ``matrix``, taking centers in blocks."""
@@ -109,15 +121,13 @@ def nearest_center_of(centers) -> Callable[[Column], Column]:
     ids, coords = _center_matrix(centers)
     dim = coords.shape[1]
 
-    @F.pandas_udf("struct<distance:double, cluster_id:int>")
-    def nearest(features: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<distance:double, cluster_id:int>")
+    def nearest(features: pa.Array) -> pa.Array:
         ok, matrix = _usable(features, dim)
         where, best = _nearest(matrix, coords)
-        distance = pd.array([pd.NA] * len(features), dtype="Float64")
-        cluster = pd.array([pd.NA] * len(features), dtype="Int32")
-        distance[ok] = best
-        cluster[ok] = ids[where].astype(np.int32)
-        return pd.DataFrame({"distance": distance, "cluster_id": cluster})
+        return pa.StructArray.from_arrays(
+            [_spread(best, ok), _spread(ids[where].astype(np.int32), ok)], ["distance", "cluster_id"]
+        )
 
     return nearest
 
@@ -128,33 +138,39 @@ def min_distance_to(centers) -> Callable[[Column], Column]:
     _, coords = _center_matrix(centers)
     dim = coords.shape[1]
 
-    @F.pandas_udf("double")
-    def min_distance(features: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def min_distance(features: pa.Array) -> pa.Array:
         ok, matrix = _usable(features, dim)
-        _, best = _nearest(matrix, coords)
-        out = pd.array([pd.NA] * len(features), dtype="Float64")
-        out[ok] = best
-        return pd.Series(out)
+        return _spread(_nearest(matrix, coords)[1], ok)
 
     return min_distance
 
 
-def distances_to(centers) -> Callable[[Column], Column]:
-    """A column function giving the array of distances from a vector to every given
-    center, in cluster_id order."""
-    _, coords = _center_matrix(centers)
-    dim = coords.shape[1]
+#: Distances computed at a time where all of them are returned.
+DISTANCES_AT_ONCE = 1_000_000
+CENTER_DISTANCES = "point_id long, cluster_id int, distance double"
 
-    @F.pandas_udf("array<double>")
-    def all_distances(features: pd.Series) -> pd.Series:
-        ok, matrix = _usable(features, dim)
-        rows = np.sqrt(_squared_distances(matrix, coords)) if matrix.size else np.zeros((0, len(coords)))
-        values = [None] * len(features)
-        for i, row in zip(np.flatnonzero(ok), rows):
-            values[i] = row
-        return pd.Series(values, dtype=object)
 
-    return all_distances
+def distances_to(centers) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` over points (point_id, features) that gives a row for
+    every point and center (columns ``CENTER_DISTANCES``), a bounded number at a time."""
+    ids, coords = _center_matrix(centers)
+    step = max(1, DISTANCES_AT_ONCE // len(ids))
+
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                ok, matrix = _usable(part.column(1), coords.shape[1])
+                points = part.column(0).to_numpy(zero_copy_only=False)[ok]
+                columns = [
+                    np.repeat(points, len(ids)),
+                    np.tile(ids.astype(np.int32), len(points)),
+                    np.sqrt(_squared_distances(matrix, coords)).ravel(),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["point_id", "cluster_id", "distance"])
+
+    return every
 
 
 def nearest_distance_by_set(sets) -> Callable[[Column, Column], Column]:
@@ -166,19 +182,15 @@ def nearest_distance_by_set(sets) -> Callable[[Column, Column], Column]:
     prepared = [(group, _center_matrix(centers)[1]) for group, centers in sets]
     fields = ", ".join(f"s{i}: double" for i in range(len(prepared)))
 
-    @F.pandas_udf(f"struct<{fields}>")
-    def by_set(groups: pd.Series, features: pd.Series) -> pd.DataFrame:
-        out = {}
-        for i, (group, coords) in enumerate(prepared):
-            column = pd.array([pd.NA] * len(features), dtype="Float64")
-            rows = np.flatnonzero((groups == group).to_numpy())
-            if len(rows):
-                ok, matrix = _usable(features.iloc[rows].reset_index(drop=True), coords.shape[1])
-                if ok.any():
-                    _, best = _nearest(matrix, coords)
-                    column[rows[ok]] = best
-            out[f"s{i}"] = column
-        return pd.DataFrame(out)
+    @F.arrow_udf(f"struct<{fields}>")
+    def by_set(groups: pa.Array, features: pa.Array) -> pa.Array:
+        columns = []
+        for group, coords in prepared:
+            own = pc.fill_null(pc.equal(groups, group), False).to_numpy(zero_copy_only=False)
+            ok, matrix = _usable(features.filter(pa.array(own)), coords.shape[1])
+            own[np.flatnonzero(own)[~ok]] = False
+            columns.append(_spread(_nearest(matrix, coords)[1], own))
+        return pa.StructArray.from_arrays(columns, [f"s{i}" for i in range(len(columns))])
 
     return by_set
 
@@ -199,41 +211,55 @@ def running_nearest_distances(centers: Sequence[Sequence[float]]) -> Callable[[p
 
 
 CLUSTER_SUMS = (
-    "cluster_id int, n_points long, total_weight long, sum_distance double, max_distance double, sum_wx array<double>"
+    "set int, cluster_id int, n_points long, total_weight long, sum_distance double, max_distance double, "
+    "sum_wx array<double>"
 )
 
 
-def cluster_sums_of(centers) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A function for ``mapInPandas`` over points (weight, features) that gives one row
-    for each cluster met in a partition (columns ``CLUSTER_SUMS``): points, weight,
-    distances and weighted coordinates of the points nearest to that center."""
-    ids, coords = _center_matrix(centers)
-    k, dim = coords.shape
-
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, total = np.zeros(k, np.int64), np.zeros(k, np.int64)
-        far, longest, sum_wx = np.zeros(k), np.zeros(k), np.zeros((k, dim))
-        for pdf in batches:
-            ok, matrix = _usable(pdf["features"], dim)
-            where, best = _nearest(matrix, coords)
-            weight = pdf["weight"].to_numpy()[ok].astype(np.int64)
-            n += np.bincount(where, minlength=k)
-            far += np.bincount(where, best, minlength=k)
-            np.add.at(total, where, weight)
-            np.maximum.at(longest, where, best)
-            for j in range(dim):
-                sum_wx[:, j] += np.bincount(where, weight * matrix[:, j], minlength=k)
-        met = np.flatnonzero(n)
-        yield pd.DataFrame(
-            {
-                "cluster_id": ids[met].astype(np.int32),
-                "n_points": n[met],
-                "total_weight": total[met],
-                "sum_distance": far[met],
-                "max_distance": longest[met],
-                "sum_wx": pd.Series(list(sum_wx[met]), dtype=object),  # also in a partition without points
-            }
-        )
+class _ClusterSums:
+    """Running sums of the points nearest to each center of a set."""
+
+    def __init__(self, centers):
+        self.ids, self.coords = _center_matrix(centers)
+        k, self.dim = self.coords.shape
+        self.n, self.total = np.zeros(k, np.int64), np.zeros(k, np.int64)
+        self.far, self.longest, self.sum_wx = np.zeros(k), np.zeros(k), np.zeros((k, self.dim))
+
+    def add(self, weights: np.ndarray, features: pa.Array) -> None:
+        ok, matrix = _usable(features, self.dim)
+        where, best = _nearest(matrix, self.coords)
+        weights, k = weights[ok], len(self.ids)
+        self.n += np.bincount(where, minlength=k)
+        self.far += np.bincount(where, best, minlength=k)
+        np.add.at(self.total, where, weights)
+        np.maximum.at(self.longest, where, best)
+        for j in range(self.dim):
+            self.sum_wx[:, j] += np.bincount(where, weights * matrix[:, j], minlength=k)
+
+    def rows(self, name: int) -> pa.RecordBatch:
+        """The clusters that have points (columns ``CLUSTER_SUMS``)."""
+        met = np.flatnonzero(self.n)
+        ends = pa.array(np.arange(len(met) + 1, dtype=np.int32) * self.dim)
+        lists = pa.ListArray.from_arrays(ends, pa.array(self.sum_wx[met].ravel()))
+        columns = [x[met] for x in (self.ids.astype(np.int32), self.n, self.total, self.far, self.longest)]
+        columns = [pa.array(x) for x in (np.full(len(met), name, np.int32), *columns)]
+        return pa.RecordBatch.from_arrays([*columns, lists], [field.split()[0] for field in CLUSTER_SUMS.split(", ")])
+
+
+def cluster_sums_of(sets) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` over points (weight, features) that gives one row
+    for each cluster met in a partition, for every center set of ``sets`` (number ->
+    centers): points, weight, distances and weighted coordinates of the points nearest to
+    that center (columns ``CLUSTER_SUMS``)."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        running = {name: _ClusterSums(centers) for name, centers in sets.items()}
+        for batch in batches:
+            weights = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            for one in running.values():
+                one.add(weights, batch.column(1))
+        for name, one in running.items():
+            yield one.rows(name)
 
     return sums
 

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
-from quarry.functions.vectors import CLUSTER_SUMS, cluster_sums_of, distances_to, nearest_center_of, running_nearest_distances
+from quarry.functions.vectors import (
+    CENTER_DISTANCES,
+    CLUSTER_SUMS,
+    DISTANCES_AT_ONCE,
+    cluster_sums_of,
+    distances_to,
+    nearest_center_of,
+    running_nearest_distances,
+)
 from quarry.plans.common import materialize, with_scalars
 
 Centers = Sequence[tuple[int, Sequence[float]]]
@@ -75,10 +83,7 @@ def center_distances(spark: SparkSession, points: DataFrame, centers: Centers) -
     """Distance from every point to every center: point_id, cluster_id, distance.
     The k centers travel with the task code, so the n x k rows are produced where the
     points are, without a join."""
-    ids = F.array(*[F.lit(int(cid)) for cid, _ in sorted(centers, key=lambda c: int(c[0]))])
-    return points.select(
-        "point_id", F.posexplode(distances_to(centers)(F.col("features"))).alias("pos", "distance")
-    ).select("point_id", F.element_at(ids, F.col("pos") + 1).alias("cluster_id"), "distance")
+    return points.select("point_id", "features").mapInArrow(distances_to(centers), CENTER_DISTANCES)
 
 
 def assign_clusters(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
@@ -93,15 +98,15 @@ def kmedian_cost(spark: SparkSession, points: DataFrame, centers: Centers) -> Da
     )
 
 
-def cluster_sums(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
-    """One aggregation giving everything a refinement step needs, per cluster and
-    dimension: cluster_id, dim, n_points, total_weight, sum_distance, max_distance,
-    sum_wx (sum of weight times coordinate). Each task adds up its own points, batch by
-    batch, so only k x d rows per task are formed and shuffled."""
-    per_task = points.select("weight", "features").mapInPandas(cluster_sums_of(centers), CLUSTER_SUMS)
+def cluster_sums_by_set(points: DataFrame, sets: dict[int, Centers]) -> DataFrame:
+    """One aggregation giving everything a refinement step of each center set needs, per
+    cluster and dimension: set, cluster_id, dim, n_points, total_weight, sum_distance,
+    max_distance, sum_wx (sum of weight times coordinate). Each task adds up its own points,
+    batch by batch, so only k x d rows per task are formed and shuffled."""
+    per_task = points.select("weight", "features").mapInArrow(cluster_sums_of(sets), CLUSTER_SUMS)
     totals = ["n_points", "total_weight", "sum_distance", "max_distance"]
-    rows = per_task.select("cluster_id", *totals, F.posexplode("sum_wx").alias("dim", "sum_wx"))
-    return rows.groupBy("cluster_id", "dim").agg(
+    rows = per_task.select("set", "cluster_id", *totals, F.posexplode("sum_wx").alias("dim", "sum_wx"))
+    return rows.groupBy("set", "cluster_id", "dim").agg(
         F.sum("n_points").alias("n_points"),
         F.sum("total_weight").alias("total_weight"),
         F.sum("sum_distance").alias("sum_distance"),
@@ -110,6 +115,11 @@ def cluster_sums(spark: SparkSession, points: DataFrame, centers: Centers) -> Da
     )
 
 
+def cluster_sums(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
+    """The sums of ``cluster_sums_by_set`` for one center set."""
+    return cluster_sums_by_set(points, {0: centers}).drop("set")
+
+
 def weighted_centroids(spark: SparkSession, points: DataFrame, centers: Centers) -> DataFrame:
     """Weighted mean of the points nearest to each center, for clusters of total
     weight > 0: cluster_id, n_points, total_weight, dim, x."""
@@ -240,8 +250,10 @@ def seeding_trace(spark: SparkSession, points: DataFrame, seeds: Sequence[tuple[
     running = running_nearest_distances([f for _, _, f in ordered])
     k = len(ordered)
 
+    at_once = max(1, DISTANCES_AT_ONCE // k)
+
     def per_batch(batches):
-        for pdf in batches:
+        for pdf in (whole[i : i + at_once] for whole in batches for i in range(0, len(whole), at_once)):
             dist = running(pdf["features"])  # n x k: column j = distance to seeds 0..j
             weights = pdf["weight"].to_numpy(dtype=np.float64)
             ids = pdf["point_id"].to_numpy()

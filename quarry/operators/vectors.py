@@ -69,8 +69,11 @@ def validate_vector_lines(lines: DataFrame) -> DataFrame:
         F.min("n_dim").alias("min_dim"),
         F.max("n_dim").alias("max_dim"),
     )
+    # Coordinates are shuffled only where their hash repeats. -0.0 equals 0.0.
+    hashed = rows.where("well_formed").withColumn("hash", F.xxhash64(F.transform("features", lambda x: x + F.lit(0.0))))
+    repeated = hashed.groupBy("dataset", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     duplicates = (
-        rows.where(F.col("well_formed"))
+        hashed.join(repeated, ["dataset", "hash"], "left_semi")
         .groupBy("dataset", "features")
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("dataset")

@@ -23,7 +23,7 @@ from quarry.functions.numbers import NUMBER_PATTERN
 from quarry.functions.vectors import all_finite, nearest_distance_by_set
 from quarry.operators import vectors as vec
 from quarry.plans.common import materialize, spread_input, write_table
-from quarry.plans.seeding import Refinement, refine, seed_centers
+from quarry.plans.seeding import Refinement, refine, refine_all, seed_centers
 from quarry.session import file_versions, fingerprint, job_dir, run_dir
 from quarry.sources.progress import ProgressLog
 from quarry.sources.tables import center_sets, point_weights, vector_lines
@@ -399,17 +399,15 @@ def cluster_points_k_sweep(
     seed: int = 42,
 ) -> DataFrame:
     """Cost before and after refinement for several k (unit weights). Seeding is done
-    once for the largest k; the seeds of a smaller k are its first draws."""
+    once for the largest k; the seeds of a smaller k are its first draws. All k are refined
+    together, with one pass over the points for each iteration."""
     if not ks or any(int(k) < 1 for k in ks):
         raise ValueError("ks must be positive integers")
-    points, _, log = stage_dataset(spark, tables_dir, "cluster_points_k_sweep", dataset, False, (max(ks), seed))
-    seeds = seed_centers(spark, points, max(ks), seed, log)
-    rows = []
-    for k in sorted(set(int(k) for k in ks)):
-        centers = [(r, f) for r, _, f in seeds[:k]]
-        sub = ProgressLog(spark, f"{log.root}/k-{k:05d}-it-{iterations}")
-        result = refine(spark, points, centers, iterations, sub)
-        rows.append((k, len(centers), result.start_cost, result.final_cost))
+    ks = sorted({int(k) for k in ks})
+    points, _, log = stage_dataset(spark, tables_dir, "cluster_points_k_sweep", dataset, False, (ks, iterations, seed))
+    seeds = [(r, f) for r, _, f in seed_centers(spark, points, max(ks), seed, log)]
+    results = refine_all(points, [seeds[:k] for k in ks], iterations, log)
+    rows = [(k, len(r.centers), r.start_cost, r.final_cost) for k, r in zip(ks, results, strict=True)]
     return spark.createDataFrame(rows, "k int, n_centers int, cost_before double, cost_after double")
 
 

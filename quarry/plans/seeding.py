@@ -21,6 +21,7 @@ to the log every ``snapshot_every`` rounds, which also bounds the plan's lineage
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,11 +31,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
 from quarry.functions.vectors import min_distance_to, nearest_distances
-from quarry.operators.clustering import Centers, cluster_sums, step_from_sums
+from quarry.operators.clustering import Centers, cluster_sums_by_set, step_from_sums
 from quarry.plans.common import materialize
 from quarry.sources.progress import ProgressLog
 
-SUMS_FIELDS = ("cluster_id", "dim", "n_points", "total_weight", "sum_distance", "max_distance", "sum_wx")
+SUMS_FIELDS = ("set", "cluster_id", "dim", "n_points", "total_weight", "sum_distance", "max_distance", "sum_wx")
 
 
 def _with_centers(state: DataFrame, centers: list[list[float]]) -> DataFrame:
@@ -235,17 +236,49 @@ class Refinement:
         return self.trace[-1][3]
 
 
-def _pass(spark: SparkSession, points: DataFrame, centers: Centers, log: ProgressLog | None, step: str) -> list:
-    if log is not None:
-        stored = log.value(step)
-        if stored is not None:
-            return [dict(zip(SUMS_FIELDS, r)) for r in stored]
-    sums = [r.asDict() for r in cluster_sums(spark, points, centers).collect()]
+def _pass(points: DataFrame, sets: dict[int, Centers], log: ProgressLog | None, step: str) -> dict[int, list]:
+    """The cluster sums of every center set, by the set's number."""
+    stored = log.value(step) if log is not None else None
+    if stored is None:
+        stored = [[r[f] for f in SUMS_FIELDS] for r in cluster_sums_by_set(points, sets).collect()]
+        if log is not None:
+            # Written while the next pass runs; a step whose marker is missing after a
+            # crash is simply computed again, with the same sums.
+            log.record_value(step, stored, background=True)
+    found: dict[int, list] = {name: [] for name in sets}
+    for row in stored:
+        found[row[0]].append(dict(zip(SUMS_FIELDS, row)))
+    return found
+
+
+def refine_all(
+    points: DataFrame, starts: Sequence[Centers], iterations: int, log: ProgressLog | None = None
+) -> list[Refinement]:
+    """Lloyd refinement with the k-median acceptance test, of several center sets at once:
+    one pass over the points serves all sets that still improve."""
+    if iterations < 0:
+        raise ValueError("iterations must be >= 0")
+    results, candidates = [], {}
+    starts = [[(int(cid), list(c)) for cid, c in centers] for centers in starts]
+    sums = _pass(points, dict(enumerate(starts)), log, "pass-00000")
+    for i, centers in enumerate(starts):
+        candidates[i], _, cost, _ = step_from_sums(sums[i], centers)
+        results.append(Refinement(centers, [(0, cost, True, cost)]))
+    for step in range(1, iterations + 1):
+        if not candidates:
+            break
+        sums = _pass(points, candidates, log, f"pass-{step:05d}")
+        for i, candidate in list(candidates.items()):
+            following, _, cost, _ = step_from_sums(sums[i], candidate)
+            kept = cost < results[i].final_cost
+            results[i].trace.append((step, cost, kept, cost if kept else results[i].final_cost))
+            if kept:
+                results[i].centers, candidates[i] = candidate, following
+            else:
+                del candidates[i]
     if log is not None:
-        # Written while the next pass runs; a step whose marker is missing after a
-        # crash is simply computed again, with the same sums.
-        log.record_value(step, [[r[f] for f in SUMS_FIELDS] for r in sums], background=True)
-    return sums
+        log.flush()
+    return results
 
 
 def refine(
@@ -255,24 +288,5 @@ def refine(
     iterations: int,
     log: ProgressLog | None = None,
 ) -> Refinement:
-    """Lloyd refinement with the k-median acceptance test."""
-    if iterations < 0:
-        raise ValueError("iterations must be >= 0")
-    current = [(int(cid), list(c)) for cid, c in centers]
-    sums = _pass(spark, points, current, log, "step-00000")
-    candidate, _, current_cost, _ = step_from_sums(sums, current)
-    result = Refinement(current, [(0, current_cost, True, current_cost)])
-    for i in range(1, iterations + 1):
-        sums = _pass(spark, points, candidate, log, f"step-{i:05d}")
-        following, _, cost, _ = step_from_sums(sums, candidate)
-        kept = cost < current_cost
-        if kept:
-            current, current_cost = candidate, cost
-        result.trace.append((i, cost, kept, current_cost))
-        if not kept:
-            break
-        candidate = following
-    if log is not None:
-        log.flush()
-    result.centers = current
-    return result
+    """Lloyd refinement of one center set."""
+    return refine_all(points, [centers], iterations, log)[0]

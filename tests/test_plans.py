@@ -82,5 +82,5 @@ def test_cluster_sums_form_no_row_per_point_and_dimension(spark):
     points = spark.createDataFrame([(i, 2, [float(i), 1.0]) for i in range(100)], POINTS)
     centers = [(0, [0.0, 1.0]), (1, [99.0, 1.0])]
     sums = cl.cluster_sums(spark, points, centers)
-    assert "MapInPandas" in plan(sums) and "posexplode(features" not in plan(sums)
+    assert "MapInArrow" in plan(sums) and "posexplode(features" not in plan(sums)
     assert [r["n_points"] for r in sums.collect()] == [50] * 4
