@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from quarry.llm import decontaminate
 from quarry.llm.decontaminate import find_benchmark_leaks, find_benchmark_passages
+from quarry.plans.common import materialize
 from tests.llm.odd_rows import SCHEMA, odd_documents, with_clashing_columns
 
 
@@ -20,6 +22,8 @@ def expected(docs, items):
         for item_id, item in items:
             item = (item or "").lower().split()
             own = shingles(item)
+            if 0 < len(item) < 5 and any(words[i : i + len(item)] == item for i in range(len(words))):
+                found.add((doc_id, item_id))
             if len(item) < 5 or not own.keys() & shingles(words).keys():
                 continue
             for start in range(max(1, len(words) - 4)):
@@ -33,7 +37,7 @@ def expected(docs, items):
 def test_leaks_match_all_windows(spark):
     rng = random.Random(1)
     some = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
-    items = [some(rng.choice([5, 14, 30, 60])) for _ in range(20)] + [["short", "one"], ["same", "word"] * 10]
+    items = [some(rng.choice([5, 14, 30, 60])) for _ in range(20)] + [["short", "one"], ["same", "word"] * 10, some(4), ["one"]]
     texts = []
     for item in items:
         changed = list(item)
@@ -67,3 +71,15 @@ def test_the_documents_table_and_empty_tables(spark, small_dir):
     none = spark.createDataFrame([], SCHEMA)
     assert find_benchmark_passages(spark, none, items).collect() == []
     assert find_benchmark_passages(spark, docs, items.limit(0)).collect() == []
+
+
+def test_a_phrase_that_many_items_share_lays_no_windows(spark, monkeypatch):
+    rng = random.Random(4)
+    some = lambda n: " ".join(f"w{rng.randint(0, 99999)}" for _ in range(n))
+    texts = [f"what is the value of {some(15)}" for _ in range(400)]
+    stored = []
+    monkeypatch.setattr(decontaminate, "materialize", lambda s, df: stored.append(materialize(s, df)) or stored[-1])
+    docs = spark.createDataFrame([(i, x, None, None, None) for i, x in enumerate(texts[:200])], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(texts[200:])), "item_id long, text string")
+    assert find_benchmark_passages(spark, docs, benchmark).collect() == []
+    assert all(df.count() == 0 for df in stored[1:])
