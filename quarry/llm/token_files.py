@@ -35,8 +35,14 @@ _MANIFEST = "part int, number int, path string, n_docs long, n_ids long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+def arrow_uri(path: str) -> str:
+    """A folder's address as Arrow knows it: Spark calls S3 ``s3a``, and may write one slash
+    after ``file:``."""
+    return re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", path))
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def write_token_files(

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarry.llm.packed_ids import BLOCK, pack_file, read_range, unpack_file
-from quarry.llm.token_files import default_tokenizer, read_token_files, write_token_files
+from quarry.llm.token_files import arrow_uri, default_tokenizer, read_token_files, write_token_files
 from quarry.llm.word_pieces import WordEncoder
 from tests.llm.odd_rows import SCHEMA, odd_documents, with_clashing_columns
 
@@ -67,3 +67,9 @@ def test_an_empty_table_gives_no_files(spark, tmp_path):
     folder = str(tmp_path / "ids")
     assert write_token_files(spark.createDataFrame([], SCHEMA), folder, default_tokenizer()).count() == 0
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_folders_are_named_as_arrow_knows_them():
+    assert arrow_uri("s3a://bucket/corpus") == "s3://bucket/corpus"
+    assert arrow_uri("file:/data/corpus") == arrow_uri("file:///data/corpus") == "/data/corpus"
+    assert arrow_uri("hdfs://name/corpus") == "hdfs://name/corpus"
