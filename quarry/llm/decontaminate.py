@@ -28,7 +28,7 @@ SHINGLE = 5
 #: Least similarity, in percent.
 PERCENT = 80
 #: Blocks of a fingerprint. Fingerprints up to BLOCKS - 1 bits apart are found. Texts that share
-#: 80% of their shingles are ten bits apart on average, and one pair in 30,000 more than 21.
+#: 80% of their shingles are ten bits apart on average, and about one pair in 10,000 more than 21.
 BLOCKS = 22
 
 

@@ -8,7 +8,7 @@ than two independent ones would, the estimate varies less.
 
 Eight smallest, or eight largest, values of one group of permutations make a band. Sets that
 share any of the 64 bands are candidates: at a similarity of 80% all but one pair in 100,000,
-at 50% one in four, at 30% one in 200. Candidates form clusters, and within a cluster sets are
+at 50% one in five, at 30% one in 200. Candidates form clusters, and within a cluster sets are
 compared in full. So no link between dissimilar sets survives.
 """
 
