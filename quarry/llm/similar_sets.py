@@ -35,7 +35,11 @@ from quarry.sources.tables import read_table
 SHINGLE = 5
 #: Sets in a block of a large cluster.
 BLOCK_SETS = 1000
+#: Shingles packed at once, and those that a task counts on average.
+PACKED_SHINGLES, PART_SHINGLES = 2_000_000, 2_000_000
 
+#: A set in a part: its name, its size, and how many of its shingles are there.
+_HELD = np.dtype([("name", "<i8"), ("n", "<i4"), ("count", "<i4")])
 _CODE_BYTES = 6
 _LOW = np.uint64(2 ** (8 * _CODE_BYTES) - 1)
 
@@ -64,70 +68,131 @@ def _set_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _six_bytes(codes: np.ndarray) -> np.ndarray:
+    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+
+
+def _packed(sets: list[tuple[np.ndarray, int]], parts: int) -> pa.RecordBatch:
+    """One row (part, sets, codes) for each part: the sets with shingles in it, and these
+    shingles as 6-byte hashes, one set after the other."""
+    sizes = np.array([len(shingles) for shingles, _ in sets])
+    flat = np.concatenate([shingles for shingles, _ in sets])
+    part = (flat % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    part, owner = part[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    first = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    held = np.zeros(len(first), _HELD)
+    held["name"] = np.array([name for _, name in sets])[owner[first]]
+    held["n"], held["count"] = sizes[owner[first]], np.diff(first, append=len(part))
+    rows = np.flatnonzero(np.diff(part[first], prepend=-1))
+    codes = _six_bytes(flat[order] // np.uint64(parts) & _LOW)
+    columns = [
+        pa.array(part[first[rows]]),
+        _binary(held, _HELD.itemsize * np.append(rows, len(first))),
+        _binary(codes, _CODE_BYTES * np.append(first[rows], len(part))),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["part", "sets", "codes"])
+
+
 def _dealt(parts: int):
-    """Rows (part, name, n, codes): a set's shingles in each part, as 6-byte hashes."""
+    """Deal the shingles of all sets to parts. Many sets share a row, so that a row stays
+    long when a set has few shingles in each part."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, total = [], 0
         for batch in batches:
-            rows, codes, ends = [], [], [0]
             for shingles, name in _sets(batch.column(0)):
-                part = (shingles % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                codes.append(shingles[order] // np.uint64(parts) & _LOW)
-                own, counts = np.unique(part, return_counts=True)
-                rows.append((own, np.full(len(own), name), np.full(len(own), len(shingles))))
-                ends.extend((ends[-1] + _CODE_BYTES * np.cumsum(counts)).tolist())
-            if len(ends) == 1:
-                continue
-            data = np.concatenate(codes).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
-            columns = [pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays([*columns, _binary(data, np.array(ends))], ["part", "name", "n", "codes"])
+                if len(shingles):
+                    sets.append((shingles, name))
+                    total += len(shingles)
+                if total >= PACKED_SHINGLES:
+                    yield _packed(sets, parts)
+                    sets, total = [], 0
+        if sets:
+            yield _packed(sets, parts)
 
     return deal
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one part's rows, those shingles that occur in several sets: (name, n, tokens).
-    A token is 8 bytes, its number of sets above its hash, so tokens sort by frequency."""
+def _unpacked(batches: Iterator[pa.RecordBatch], values: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a task: the number of each row's part, how many sets it lists, all sets
+    listed, and the bytes of their ``values``."""
     rows = [batch for batch in batches if batch.num_rows]
     if not rows:
-        return
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, _HELD), np.zeros(0, np.uint8)
     table = pa.Table.from_batches(rows)
-    names, first = np.unique(table.column("name").to_numpy(), return_index=True)  # equal sets count once
-    table = table.combine_chunks()
-    part, n = table.column("part").to_numpy()[first], table.column("n").to_numpy()[first]
-    rows = table.column("codes").take(pa.array(first)).to_pylist()
-    lengths = np.array([len(x) // _CODE_BYTES for x in rows])
-    wide = np.zeros((lengths.sum(), 8), np.uint8)
-    wide[:, :_CODE_BYTES] = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, _CODE_BYTES)
-    # The part belongs to a shingle's identity; a task may get several parts.
-    codes = mixed(wide.view("<u8").ravel() ^ (np.repeat(part, lengths).astype(np.uint64) << np.uint64(48))) & _LOW
-    _, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
-    counts = counts[places]
-    tokens = (np.minimum(counts, 65_535).astype(np.uint64) << np.uint64(48)) | codes
-    keep = counts > 1
-    kept = np.add.reduceat(keep, np.cumsum(lengths) - lengths).astype(np.int64)
-    data = tokens[keep].astype("<u8").view(np.uint8)
-    ends = np.cumsum(8 * kept[kept > 0])
-    columns = [pa.array(names[kept > 0]), pa.array(n[kept > 0]), _binary(data, np.concatenate([[0], ends]))]
-    yield pa.RecordBatch.from_arrays(columns, ["name", "n", "tokens"])
+    sets = [np.frombuffer(x.as_buffer(), _HELD) for x in table.column("sets")]
+    data = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column(values)])
+    return table.column("part").to_numpy(), np.array([len(x) for x in sets]), np.concatenate(sets), data
+
+
+def _shared(parts: int):
+    """Of the shingles in a part, those that occur in several sets, as rows (part, sets,
+    tokens). All tokens of a set go to one new part. A token is 8 bytes, its number of sets
+    above its hash, so tokens sort by frequency."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, listed, held, data = _unpacked(batches, "codes")
+        if not len(held):
+            return
+        # The part belongs to a shingle's identity; a task may get several parts.
+        part = np.repeat(part, listed).astype(np.uint64)
+        once = np.zeros(len(held), bool)  # equal sets count once
+        once[np.unique(mixed(held["name"].astype(np.uint64) + part), return_index=True)[1]] = True
+        chosen = np.repeat(once, held["count"])
+        wide = np.zeros((int(chosen.sum()), 8), np.uint8)
+        wide[:, :_CODE_BYTES] = data.reshape(-1, _CODE_BYTES)[chosen]
+        held, part = held[once], part[once]
+        codes = mixed(wide.view("<u8").ravel() ^ (np.repeat(part, held["count"]) << np.uint64(48))) & _LOW
+        _, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        counts = counts[places]
+        keep = counts > 1
+        tokens = ((np.minimum(counts, 65_535).astype(np.uint64) << np.uint64(48)) | codes)[keep]
+        held["count"] = np.add.reduceat(keep, np.cumsum(held["count"]) - held["count"], dtype=np.int64)
+        held = held[held["count"] > 0]
+        if not len(held):
+            return
+        home = (held["name"].astype(np.uint64) % np.uint64(parts)).astype(np.int32)
+        tokens = tokens[np.argsort(np.repeat(home, held["count"]), kind="stable")]
+        order = np.argsort(home, kind="stable")
+        home, held = home[order], held[order]
+        rows = np.flatnonzero(np.diff(home, prepend=-1))
+        ends = np.cumsum(held["count"], dtype=np.int64)
+        columns = [
+            pa.array(home[rows]),
+            _binary(held, _HELD.itemsize * np.append(rows, len(held))),
+            _binary(tokens.astype("<u8"), 8 * np.append((ends - held["count"])[rows], len(tokens))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "sets", "tokens"])
+
+    return share
 
 
 def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each set's tokens in global order, and find its prefix: the tokens of which
     every similar set shares one. Tokens found in one set only come first in the order and
-    are left out, so they shorten the prefix."""
-    for batch in batches:
-        tokens, prefixes = [], []
-        for n, parts in zip(batch.column("n").to_pylist(), batch.column("parts").to_pylist(), strict=True):
-            own = np.sort(np.frombuffer(b"".join(parts), "<u8"))
-            least = -(-PERCENT * n // 100)
-            tokens.append(own.tobytes())
-            prefixes.append(own[: len(own) - least + 1].astype(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("name"), batch.column("n"), pa.array(tokens, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-            ["name", "n", "tokens", "prefix"],
-        )
+    are left out, so they shorten the prefix. Sets with too many of those leave."""
+    _, _, held, data = _unpacked(batches, "tokens")
+    names, first, owner = np.unique(held["name"], return_index=True, return_inverse=True)
+    n = held["n"][first].astype(np.int64)
+    lengths = np.bincount(owner, held["count"], len(names)).astype(np.int64)
+    least = -(-PERCENT * n // 100)
+    stays = lengths >= least
+    owner = np.repeat(owner, held["count"])
+    tokens = data.view("<u8")[stays[owner]]
+    tokens = tokens[np.lexsort((tokens, owner[stays[owner]]))]
+    names, n, lengths, least = names[stays], n[stays], lengths[stays], least[stays]
+    ends = np.cumsum([0, *lengths])
+    place = np.arange(len(tokens)) - np.repeat(ends[:-1], lengths)
+    prefix = lengths - least + 1
+    prefixes = tokens[place < np.repeat(prefix, lengths)].astype(np.int64)
+    columns = [
+        pa.array(names),
+        pa.array(n),
+        _binary(tokens, 8 * ends),
+        pa.ListArray.from_arrays(pa.array(np.cumsum([0, *prefix]), pa.int32()), pa.array(prefixes)),
+    ]
+    yield from pa.Table.from_arrays(columns, ["name", "n", "tokens", "prefix"]).to_batches(max_chunksize=10_000)
 
 
 def _joined(table: pa.Table) -> pa.Table:
@@ -199,14 +264,14 @@ def link_near_duplicates(
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = materialize(spark, docs.mapInArrow(_set_names, "doc_id long, name long, n long"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select("text").mapInArrow(_dealt(parts), "part int, name long, n long, codes binary")
-    shared = dealt.repartitionById(parts, F.col("part")).mapInArrow(_shared, "name long, n long, tokens binary")
-    held = shared.groupBy("name", "n").agg(
-        F.collect_list("tokens").alias("parts"), F.sum(F.octet_length("tokens") / 8).alias("held")
+    shingles = named.agg(F.sum("n")).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-shingles // PART_SHINGLES))
+    dealt = docs.select("text").mapInArrow(_dealt(parts), "part int, sets binary, codes binary")
+    shared = dealt.repartitionById(parts, F.col("part")).mapInArrow(_shared(parts), "part int, sets binary, tokens binary")
+    ordered = shared.repartitionById(parts, F.col("part")).mapInArrow(
+        _ordered, "name long, n long, tokens binary, prefix array<long>"
     )
-    held = held.where(100 * F.col("held") >= PERCENT * F.col("n")).drop("held")
-    sets = materialize(spark, held.mapInArrow(_ordered, "name long, n long, tokens binary, prefix array<long>"))
+    sets = materialize(spark, ordered)
     places = sets.select("name", F.explode_outer("prefix").alias("token"))
     first = places.groupBy("token").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first != last")
     near = places.join(materialize(spark, first), "token").where("name != first")
