@@ -104,29 +104,39 @@ def _near_copies(a: Column, b: Column) -> Column:
     return 100 * F.size(F.array_intersect(F.array_intersect(a, b), union)) >= NEAR_COPY_PERCENT * F.size(union)
 
 
-def _lines_of_many(spark: SparkSession, held: DataFrame, max_documents: int) -> DataFrame:
-    """Lines of ``held`` (line, page, sketch) with more than ``max_documents`` pages of
-    which no two are near copies.
+def _apart(pages: Column, max_documents: int) -> Column:
+    """Of an array of pages (page, sketch), up to one more than ``max_documents`` of which no
+    two are near copies."""
+    return F.aggregate(
+        pages,
+        F.slice(pages, 1, 0),
+        lambda kept, x: F.when(
+            (F.size(kept) > max_documents) | F.exists(kept, lambda k: _near_copies(k["sketch"], x["sketch"])), kept
+        ).otherwise(F.concat(kept, F.array(x))),
+    )
+
+
+def _lines_of_many(spark: SparkSession, held: DataFrame, sketches: DataFrame, max_documents: int) -> DataFrame:
+    """Lines of ``held`` (line, page, row) with more than ``max_documents`` pages of which no
+    two are near copies. ``sketches``: the pages' row and sketch.
 
-    A line's pages are dealt to groups of bounded size, and each group keeps the pages that
-    are no near copies of one kept before. One group with enough of them settles the line;
-    otherwise the kept pages, a small share, are dealt again.
+    Most lines on many pages stand on different ones, and a few of these prove it. Only for
+    the other lines are all pages compared: they are dealt to groups of bounded size, and
+    each group keeps the pages that are no near copies of one kept before. One group with
+    enough of them settles the line; otherwise the kept pages, a small share, are dealt again.
     """
-    size = 8 * (max_documents + 1)
-    found = held.select("line").limit(0)
+    few, size = 2 * (max_documents + 1), 8 * (max_documents + 1)
+    pages = F.sort_array(F.collect_list(F.struct("page", "sketch"))).alias("pages")
     counts = materialize(spark, held.groupBy("line").agg(F.count(F.lit(1)).alias("n")))
+    some = held.join(counts, "line").where(F.pmod("page", F.ceil(F.col("n") / few)) == 0).select("line", "page", "row")
+    some = some.join(sketches, "row").groupBy("line").agg(pages)
+    found = materialize(spark, some.where(F.size(_apart(F.col("pages"), max_documents)) > max_documents).select("line"))
+    counts = materialize(spark, counts.where(F.col("n") > few).join(found, "line", "left_anti"))
+    held = held.join(counts, "line", "left_semi").join(sketches, "row")
     while not counts.isEmpty():
         part = F.pmod("page", F.ceil(F.col("n") / size)).alias("part")
-        groups = held.join(counts, "line").select("line", part, F.struct("page", "sketch").alias("page"))
-        groups = groups.groupBy("line", "part").agg(F.sort_array(F.collect_list("page")).alias("pages"))
-        apart = F.aggregate(
-            "pages",
-            F.slice("pages", 1, 0),
-            lambda kept, x: F.when(
-                (F.size(kept) > max_documents) | F.exists(kept, lambda k: _near_copies(k["sketch"], x["sketch"])), kept
-            ).otherwise(F.concat(kept, F.array(x))),
-        )
-        groups = materialize(spark, groups.select("line", apart.alias("apart")))
+        groups = held.join(counts, "line").select("line", part, "page", "sketch").groupBy("line", "part").agg(pages)
+        groups = materialize(spark, groups.select("line", _apart(F.col("pages"), max_documents).alias("apart")))
         sizes = groups.groupBy("line").agg(F.sum(F.size("apart")).alias("n"), F.max(F.size("apart")).alias("most"))
         sizes = materialize(spark, sizes.where(F.col("n") > max_documents))
         found = found.union(sizes.where(F.col("most") > max_documents).select("line"))
@@ -152,11 +162,11 @@ def boilerplate(
     lines = materialize(spark, lines.distinct())  # exact copies of a page give equal rows
     common = lines.groupBy("line").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") > max_documents)
     held = lines.join(materialize(spark, common), "line", "left_semi").select("line", "page").distinct()
-    held = materialize(spark, held)
     pages = docs.select(_page_key(F.col(text), F.col(host)).alias("page"), F.col(text).alias("text"))
-    sketches = materialize(spark, _sketches(pages))  # for all pages, so that no text is shuffled
-    sketches = sketches.join(materialize(spark, held.select("page").distinct()), "page", "left_semi").distinct()
-    frequent = _lines_of_many(spark, materialize(spark, held.join(sketches, "page")), max_documents)
+    # For all pages, so that no text is shuffled. Of exact copies one row's sketch is used.
+    sketches = materialize(spark, _sketches(pages).withColumn("row", F.monotonically_increasing_id()))
+    held = materialize(spark, held.join(sketches.groupBy("page").agg(F.min("row").alias("row")), "page"))
+    frequent = _lines_of_many(spark, held, sketches.select("row", "sketch"), max_documents)
     return (
         lines.join(materialize(spark, frequent), "line", "left_semi")
         .groupBy("page")
