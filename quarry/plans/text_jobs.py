@@ -222,3 +222,16 @@ def distinctive_words(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     """For every corpus file the ``k`` words that set it apart from the others: corpus, rank,
     word, n, n_files, score. Copies of a line count once."""
     return terms.distinctive_words(terms.file_term_scores(spark, terms.one_copy(_rows(spark, tables_dir))), k)
+
+
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """For every week the ``k`` words whose use in newly loaded text rose most against the
+    week before: week, rank, word, n, n_before, score. Copies of a line count once."""
+    return terms.trending_words(spark, terms.one_copy(_rows(spark, tables_dir)), k)
+
+
+def find_misspellings(spark: SparkSession, tables_dir: str, min_length: int = 4, ratio: int = 100) -> DataFrame:
+    """Rare words that are probably slips for a far more frequent one: word, n, suggestion,
+    suggestion_n. Copies of a line count once."""
+    counts = ops.word_count(terms.one_copy(_rows(spark, tables_dir)))
+    return terms.misspellings(spark, counts, min_length, ratio)

@@ -6,10 +6,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import UTC, date, datetime, timedelta
 
 from quarry.plans import topics
 from quarry.plans.file_jobs import count_words_in_text_files, profile_text_files
-from quarry.plans.text_jobs import distinctive_words, find_phrases
+from quarry.plans.text_jobs import distinctive_words, find_misspellings, find_phrases, trending_words
 from tests import plain_clustering as plain
 from tests.helpers import same_rows
 
@@ -109,3 +110,61 @@ def test_every_number_file_has_a_profile(spark, tmp_path):
     assert same_rows(profile_text_files(spark, str(tmp_path)), expected)
     for row in expected:
         assert same_rows(profile_text_files(spark, str(tmp_path / row[0])), [row])
+
+
+def test_words_trend_against_the_week_before(spark, tmp_path):
+    rng = random.Random(5)
+    start = datetime(2026, 1, 4, 22, tzinfo=UTC)  # a Sunday evening
+    rows = []
+    for i in range(300):
+        hours = rng.choice([0, 1, 2, 3, 30, 200, 300, 800, 900])  # two weeks stay empty
+        words = rng.choices(["a", "b", "", "\U0001f600", "\uffee", *[f"w{hours % 7}{j}" for j in range(4)]], k=5)
+        rows.append((i, "f", i, " ".join(words), start + timedelta(hours=hours)))
+    rows += rows[:30] + [(900, "f", 1, None, start), (901, "f", 1, " ", start + timedelta(days=14))]
+    spark.createDataFrame(rows, SCHEMA + ", ingested_at timestamp").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    weeks = defaultdict(Counter)
+    for _, _, _, text, at in {r[0]: r for r in rows}.values():
+        day = at.date()
+        weeks[day - timedelta(days=day.weekday())].update(words_of(text or " "))
+    expected = []
+    for week, counts in weeks.items():
+        old = weeks.get(week - timedelta(days=7), Counter())
+        t, p = counts.total(), old.total()
+        found = []
+        for word, n in counts.items() if t and p else ():
+            m, s = old[word], t + p
+            cells = [(n, (n + m) * t), (m, (n + m) * p), (t - n, (s - n - m) * t), (p - m, (s - n - m) * p)]
+            if n * p > m * t:
+                found.append((-round(2 * sum(o * math.log(o * s / e) for o, e in cells if o), 3), utf16(word), word, n, m))
+        expected += [(week, i, w, n, m, -x) for i, (x, _, w, n, m) in enumerate(sorted(found)[:4], 1)]
+    assert date(2026, 1, 5) in {r[0] for r in expected}
+    assert same_rows(trending_words(spark, str(tmp_path), k=4), expected, digits=3)
+
+
+def one_edit(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def test_rare_words_near_frequent_ones_are_slips(spark, tmp_path):
+    rng = random.Random(6)
+    counts = {"": 60, "a": 50, "word": 90, "ward": 90, "words": 30, "na\u00efve": 40, "\U0001f600abc": 40, "\uffeeabc": 40, "x" * 5000: 1}
+    for base in list(counts)[2:8]:
+        for _ in range(25):
+            i = rng.randrange(len(base) + 1)
+            slip = base[:i] + rng.choice(["", "a", "r", "\U0001f600"]) + base[i + rng.randint(0, 1) :]
+            counts.setdefault(slip, rng.randint(1, 4))
+    counts |= {"wrod": 1, "abc": 1, "b": 1, "zabc": 2}
+    lines = [(i, "f", i, " ".join([w] * n) + " .") for i, (w, n) in enumerate(counts.items())]
+    spark.createDataFrame(lines + lines[:9], SCHEMA).write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    counts["."] = len(lines)
+    for min_length, ratio in ((4, 10), (1, 20)):
+        expected = []
+        for word, n in counts.items():
+            near = [(-m, utf16(w), w) for w, m in counts.items() if abs(len(w) - len(word)) < 2 and one_edit(word, w)]
+            if near and len(word) >= min_length and -min(near)[0] >= ratio * n:
+                expected.append((word, n, min(near)[2], -min(near)[0]))
+        assert len(expected) > 20
+        assert same_rows(find_misspellings(spark, str(tmp_path), min_length, ratio), expected)
