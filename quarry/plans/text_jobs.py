@@ -6,12 +6,15 @@ one-space rule of ``quarry.functions.text``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import terms
+from quarry.operators import search, terms
 from quarry.operators import text as ops
 from quarry.plans.common import materialize, spread_input, write_table
+from quarry.session import run_dir
 from quarry.sources.tables import corpus_lines
 
 # DuckDB statement of the word rule, over a view ``corpus_lines``: one row per word
@@ -235,3 +238,16 @@ def find_misspellings(spark: SparkSession, tables_dir: str, min_length: int = 4,
     suggestion_n. Copies of a line count once."""
     counts = ops.word_count(terms.one_copy(_rows(spark, tables_dir)))
     return terms.misspellings(spark, counts, min_length, ratio)
+
+
+def search_corpus(
+    spark: SparkSession,
+    tables_dir: str,
+    queries: Sequence[str] = ("which can be there", "zen gor qua", "naïve 数据"),
+    k: int = 10,
+) -> DataFrame:
+    """Index the corpus in a new folder and return the ``k`` best lines for each query: query,
+    rank, line_id, corpus, score. ``search.search`` answers further queries from the folder."""
+    folder = run_dir(spark, "search_index")
+    search.write_index(terms.one_copy(_rows(spark, tables_dir)), folder)
+    return search.search(spark, folder, queries, k)
