@@ -6,7 +6,9 @@ numbers, tax numbers, accounts, people) look like much harmless text, so they ar
 
 1. Loose patterns collect candidate spans.
 2. Three labelers vote on each: its form (regular expressions), its words (a gazetteer of
-   first names, or known harmless values) and its context (cue words right before it).
+   given names, or known harmless values) and its context (cue words right before it). The
+   gazetteer is gathered from the texts: a given name follows a title or "my name is" with
+   several different surnames. A few frequent names start it.
    Each says personal, harmless or nothing.
 3. Expectation-maximisation over the counts of equal votes estimates how reliable each
    labeler is, and with it how likely every combination of votes means personal data.
@@ -42,6 +44,12 @@ IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[
 LOOSE_NUMBER = r"(?<![0-9A-Za-z.,+-])\(?[0-9]{2,}+\)?(?:[\x20./-]?[0-9]{2,}+){1,6}(?![0-9A-Za-z])"
 LOOSE_NAME = r"(?<!\p{L})\p{Lu}\p{Ll}{1,20}\x20\p{Lu}\p{Ll}{1,20}(?!\p{L})"
 
+#: A name after words that introduce people.
+INTRODUCED_NAME = r"\b(?i:mr|mrs|ms|dr|name is|named|dear|signed)[\x20.:]{1,3}\p{Lu}\p{Ll}{1,20}\x20\p{Lu}\p{Ll}{1,20}(?!\p{L})"
+#: A gathered given name was introduced with this many surnames, and with this share of all
+#: introduced names. So the gazetteer can't grow beyond one name for each such share.
+MIN_SURNAMES, MIN_SHARE = 3, 1 / 5000
+
 #: Frequent given names, in lower case.
 GIVEN_NAMES = (
     "james mary robert patricia john jennifer michael linda david elizabeth william barbara richard "
@@ -84,13 +92,25 @@ def strict_spans(text: Column) -> Column:
     )
 
 
-def _voted(text: Column, span: Column, kind: str) -> Column:
+def gather_given_names(texts: DataFrame) -> list[str]:
+    """Given names, in lower case, that the column ``text`` introduces (see ``MIN_SURNAMES``)."""
+    full = F.explode(F.regexp_extract_all("text", F.lit(INTRODUCED_NAME), F.lit(0)))
+    words = F.split(F.substring_index("name", " ", -2), " ")
+    pairs = texts.select(full.alias("name")).where(~F.substring_index("name", " ", -2).rlike(HARMLESS_FORM["name"]))
+    pairs = pairs.select(F.lower(F.regexp_replace(words[0], "^.*[.:]", "")).alias("given"), words[1].alias("surname")).distinct()
+    counts = pairs.groupBy("given").agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    known = counts.crossJoin(F.broadcast(total)).where((F.col("n") >= MIN_SURNAMES) & (F.col("n") >= F.col("total") * MIN_SHARE))
+    return sorted(r["given"] for r in known.collect())  # at most 1 / MIN_SHARE
+
+
+def _voted(text: Column, span: Column, kind: str, names: list[str]) -> Column:
     """A candidate with its votes (1 personal, -1 harmless, 0 nothing) and features."""
     found = span["match"]
     before = F.substring(text, F.greatest(span["start"] - 19, F.lit(1)), F.least(span["start"], F.lit(20)))
     vote = lambda yes, no: F.when(no, F.lit(-1)).when(yes, F.lit(1)).otherwise(F.lit(0))
     if kind == "name":
-        known = F.array_contains(F.split(F.lit(GIVEN_NAMES), " "), F.lower(F.substring_index(found, " ", 1)))
+        known = F.lower(F.substring_index(found, " ", 1)).isin(names)
         words = vote(known, F.lit(False))
     else:
         words = vote(F.lit(False), found.rlike("555[ .-]?01[0-9]{2}$|^1234567|^0000"))
@@ -108,17 +128,17 @@ def _voted(text: Column, span: Column, kind: str) -> Column:
     )
 
 
-def candidates(text: Column, strict: Column) -> Column:
+def candidates(text: Column, strict: Column, given: list[str]) -> Column:
     """Loosely shaped numbers and names that overlap no strict span, with their votes.
-    A name needs a known given name or a cue before it to be one."""
+    A name needs one of the ``given`` names or a cue before it to be one."""
     numbers = _apart(of_kind(match_spans(text, LOOSE_NUMBER, "[0-9]{2}"), "number", 4), strict)
     names = of_kind(match_spans(text, LOOSE_NAME), "name", 5)
     numbers = F.transform(
         F.filter(numbers, lambda s: F.length(F.regexp_replace(s["match"], "[^0-9]", "")).between(7, 19)),
-        lambda s: _voted(text, s, "number"),
+        lambda s: _voted(text, s, "number", given),
     )
     names = F.filter(
-        F.transform(names, lambda s: _voted(text, s, "name")), lambda s: (s["words"] != 0) | (s["context"] != 0)
+        F.transform(names, lambda s: _voted(text, s, "name", given)), lambda s: (s["words"] != 0) | (s["context"] != 0)
     )
     return F.concat(numbers, names)
 
@@ -182,13 +202,14 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     and ``judged_personal`` (number, name), each by kind and then start. Positions count
     code points; ends are exclusive.
 
-    The classifier is trained on all rows of ``docs``. A null text counts as empty and
+    The gazetteer and the classifier are trained on all rows of ``docs``. A null text counts as empty and
     has none; repeated rows get equal results; an empty table stays empty. Columns of
     ``docs`` with the names of the results are replaced; other columns can't clash.
     """
     full = F.coalesce(F.col(text), F.lit(""))
     plain = docs.select(full.alias("text")).withColumn("strict", strict_spans(F.col("text")))
-    spans = plain.select(F.explode_outer(candidates(F.col("text"), F.col("strict"))).alias("s"))
+    given = sorted({*GIVEN_NAMES.split(), *gather_given_names(plain.select("text"))})
+    spans = plain.select(F.explode_outer(candidates(F.col("text"), F.col("strict"), given)).alias("s"))
     cells = spans.where("s is not null").groupBy(*[f"s.{x}" for x in (*LABELERS, "shape", "place")]).count()
     rows = [(tuple(r[:3]), tuple(r[3:5]), r[5]) for r in cells.collect()]  # one for each combination of values
     weights = train_classifier(sorted(rows))
@@ -198,7 +219,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     model = F.create_map(*[F.lit(x) for item in sorted(weights.items()) for x in item])
     weight = lambda key: F.coalesce(F.try_element_at(model, key), F.lit(0.0))
     judged = F.filter(
-        candidates(full, F.col("strict_personal")),
+        candidates(full, F.col("strict_personal"), given),
         lambda s: weight(_vote_key(s)) + weight(s["shape"]) + weight(s["place"]) + F.lit(weights[""]) > 0,
     )
     plain_span = lambda s: F.struct(*[s[c].alias(c) for c in ("order", "start", "end", "kind", "match")])

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quarry.llm.personal_data import find_personal_data, find_personal_data_in_documents
+from quarry.llm.personal_data import find_personal_data, find_personal_data_in_documents, gather_given_names
 from quarry.llm.words import spans_text
 from tests.llm.odd_rows import odd_documents, with_clashing_columns
 
@@ -71,6 +71,19 @@ def test_judged_spans_on_held_out_labels(spark):
     assert len(wrong) <= 0.05 * len(rows), wrong[:5]
 
 
+def test_given_names_are_gathered_from_the_texts(spark):
+    surnames = ["Stone", "Rivera", "Keller", "Moor"]
+    texts = [f"{cue} {name} {s} wrote" for s in surnames for cue, name in (("my name is", "Zorvan"), ("Dear Dr.", "Ilmarit"))]
+    texts += ["Dear Customer Service, hello", "Dear Customer Support, hello"] * 5 + ["Mr. The Stone"] * 4 + [None, ""]
+    dates = [f"since 2019-1{i % 3}-{10 + i % 18} it rained" for i in range(60)]
+    held_out = ["we met Zorvan Hill there", "then Ilmarit Brook left", "then Customer Brook left"]
+    docs = spark.createDataFrame([(t,) for t in texts + dates + held_out], "text string")
+    assert gather_given_names(docs) == ["ilmarit", "zorvan"]
+    found = {r.text: [s.match for s in r.judged_personal] for r in find_personal_data(docs).collect()}
+    assert [found[t] for t in held_out] == [["Zorvan Hill"], ["Ilmarit Brook"], []]
+    assert not any(found[t] for t in dates)
+
+
 def test_documents_without_candidates_and_empty_tables(spark, small_dir):
     assert find_personal_data(spark.createDataFrame([], "text string")).collect() == []
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
