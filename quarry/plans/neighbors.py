@@ -4,10 +4,12 @@ Comparing all points with each other grows with the square of their number. Inst
 
 1. Equal vectors are searched for once, however many points share them.
 2. Some vectors are drawn as pivots, and every vector belongs to the cell of its nearest one.
-3. The neighbours within a bounded part of its own cell tell how far a vector has to look.
-4. It is then compared only with the cells that the triangle inequality can't rule out.
+   Neighbouring cells form regions of bounded size.
+3. The neighbours within its own region tell how far a vector has to look.
+4. It visits only the regions, and there only the cells, that its distances to the pivots can't
+   rule out.
 
-Cells can hold any share of the vectors, and any number of vectors can look into one. So both
+A cell can hold any share of the vectors, and any number of vectors can visit a region. So both
 sides are dealt to blocks of bounded size, and each pair of blocks is a group of its own.
 """
 
@@ -19,8 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.neighbors import NEAREST, cells_in_reach, nearest_of_block, with_reach
-from quarry.functions.vectors import nearest_center_of
+from quarry.functions.neighbors import HOME, NEAR, Cells, cell_of, nearest_at_home, nearest_of_visited, regions_of
 from quarry.plans.cluster_jobs import DEFAULT_DATASET, stage_dataset
 from quarry.plans.common import materialize
 
@@ -37,47 +38,45 @@ def distinct_vectors(points: DataFrame, k: int) -> DataFrame:
     return ids.withColumn("point_id", F.col("ids")[0])
 
 
-def _blocks(counts: dict[int, int], cells: int, size: int):
-    """For a column of cells the number of blocks of about ``size`` rows that each needs."""
-    needed = F.array(*[F.lit(max(1, math.ceil(counts.get(i, 0) / size))) for i in range(cells)])
-    return lambda cell: F.get(needed, cell)
-
-
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, dim: int, k: int) -> DataFrame:
-    """The up to ``k`` nearest other vectors of each of ``distinct_vectors`` (columns
-    ``NEAREST``). Vectors that more than k points share have enough neighbours and get none."""
+    """The up to ``k`` nearest points of other vectors for each of ``distinct_vectors``: point_id
+    and ``NEAR``. Vectors that more than k points share have enough neighbours and get none."""
     size = max(1, BLOCK_COORDINATES // dim)
     n_pivots = max(1, min(MAX_PIVOTS, PIVOT_COORDINATES // dim, math.isqrt(vectors.count())))
     drawn = vectors.orderBy(F.xxhash64("point_id"), "point_id").limit(n_pivots).select("features").collect()
-    pivots = [(i, r["features"]) for i, r in enumerate(drawn)]
-    home = nearest_center_of(pivots)(F.col("features"))
-    placed = materialize(spark, vectors.withColumn("home", home).select("*", "home.*").drop("home").withColumnRenamed("cluster_id", "cell"))
-    cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()}
-    counts = {i: r["n"] for i, r in cells.items()}
-    radii = np.array([cells[i]["radius"] if i in cells else 0.0 for i in range(len(pivots))])
-
-    dealt = lambda blocks: F.pmod(F.xxhash64("point_id"), blocks(F.col("cell"))).cast("int")
-    parts = _blocks(counts, len(pivots), size)
-    parted = placed.drop("distance").withColumn("part", dealt(parts))
-    known = parted.groupBy("cell", "part").applyInArrow(
-        with_reach(k), "features array<double>, ids array<long>, point_id long, cell int, part int, reach double"
-    )
-    matrix, totals = np.array([x for _, x in pivots]), np.array([counts.get(i, 0) for i in range(len(pivots))])
-    visited = cells_in_reach(matrix, totals, radii, k)(F.col("features"), F.col("reach"))
-    known = materialize(spark, known.withColumn("visits", F.when(F.size("ids") <= k, visited)))
-
-    visits = known.select("point_id", "features", F.explode("visits").alias("cell"))
-    visitors = {r["cell"]: r["count"] for r in visits.groupBy("cell").count().collect()}
-    groups = _blocks(visitors, len(pivots), size)
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks(F.col("cell")) - 1))
+    pivots = np.array([r["features"] for r in drawn], dtype=np.float64).reshape(len(drawn), dim)
+    if not len(pivots):
+        return spark.createDataFrame([], f"point_id long, {NEAR}")
+    placed = materialize(spark, vectors.withColumn("home", cell_of(pivots)(F.col("features"))).select("*", "home.*").drop("home"))
+    counts, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+    for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect():
+        counts[r["cell"]], radii[r["cell"]] = r["n"], r["radius"]
+
+    cells, regions = Cells(pivots, counts, radii), regions_of(pivots, counts, size)
+    blocks = lambda held: np.maximum(1, -(-held // size)).astype(np.int32)
+    parts = blocks(np.bincount(regions, counts).astype(np.int64))
+    of = lambda numbers, at: F.get(F.lit(numbers), F.col(at))
+    dealt = lambda n: F.pmod(F.xxhash64("point_id"), n).cast("int")
+    parted = placed.drop("away").withColumn("region", of(regions, "cell")).withColumn("part", dealt(of(parts, "region")))
+    known = parted.select("point_id", "features", "ids", "cell", "region", "part").groupBy("region", "part")
+    known = materialize(spark, known.applyInArrow(nearest_at_home(cells, regions, parts, k), HOME))
+
+    visitors = np.zeros(len(parts), np.int64)
+    for r in known.select(F.explode("visits").alias("region")).groupBy("region").count().collect():
+        visitors[r["region"]] = r["count"]
+    groups = blocks(visitors)
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     # Other names than in ``others``: a cogroup of one table with itself mixes up equal columns.
-    wanted = [F.col("point_id").alias("query_id"), F.col("features").alias("query")]
-    queries = visits.select("cell", every(parts).alias("part"), dealt(groups).alias("block"), *wanted)
-    others = known.select("cell", "part", every(groups).alias("block"), "point_id", "features", "ids")
-    keys = ["cell", "part", "block"]
-    found = queries.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(nearest_of_block(k), NEAREST)
-    best = Window.partitionBy("point_id").orderBy("distance", F.col("ids")[0])
-    return found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).drop("n")
+    wanted = [F.col("point_id").alias("query_id"), F.col("features").alias("query"), F.col("cell").alias("home"), "reach"]
+    visits = known.select("point_id", *wanted, F.struct("region", "part").alias("own"), F.explode("visits").alias("region"))
+    visits = visits.select("*", every(of(parts, "region")).alias("part")).where(F.col("own") != F.struct("region", "part"))
+    queries = visits.select("region", "part", dealt(of(groups, "region")).alias("block"), "query_id", "query", "home", "reach")
+    others = known.select("region", "part", every(of(groups, "region")).alias("block"), "point_id", "features", "ids", "cell")
+    keys = ["region", "part", "block"]
+    found = queries.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(nearest_of_visited(cells, k), f"point_id long, {NEAR}")
+    return known.select("point_id", "near").unionByName(found).groupBy("point_id").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near")
+    )
 
 
 def nearest_neighbors(spark: SparkSession, points: DataFrame, dim: int, k: int) -> DataFrame:
@@ -85,8 +84,7 @@ def nearest_neighbors(spark: SparkSession, points: DataFrame, dim: int, k: int)
     other points by Euclidean distance, ties to the smaller id: point_id, rank, neighbor_id,
     distance. With k points or fewer, each has all others."""
     vectors = materialize(spark, distinct_vectors(points, k))
-    near = F.transform("ids", lambda i: F.struct(F.col("distance").alias("distance"), i.alias("id")))
-    lists = nearest_vectors(spark, vectors, dim, k).groupBy("point_id").agg(F.flatten(F.collect_list(near)).alias("near"))
+    lists = nearest_vectors(spark, vectors, dim, k)
     own = F.transform("ids", lambda i: F.struct(F.lit(0.0).alias("distance"), i.alias("id")))
     # Each list is shared by all points with that vector; one place more than k for the point itself.
     near = F.slice(F.array_sort(F.concat(own, F.coalesce("near", F.array()))), 1, k + 1)

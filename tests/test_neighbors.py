@@ -50,6 +50,18 @@ def test_a_point_looks_into_few_cells(spark, monkeypatch):
     assert looked.selectExpr("avg(size(visits))").first()[0] < 2
 
 
+def test_vectors_are_sent_only_to_other_regions(spark, monkeypatch):
+    """With several regions on a line, only vectors near a border travel, and none to its own region."""
+    monkeypatch.setattr(neighbors, "BLOCK_COORDINATES", 500)
+    seen = []
+    keep = neighbors.materialize
+    monkeypatch.setattr(neighbors, "materialize", lambda s, df: seen.append(keep(s, df)) or seen[-1])
+    points = spark.range(2500).selectExpr("id AS point_id", "array(double(id)) AS features")
+    assert neighbors.nearest_neighbors(spark, points, 1, 2).count() == 5000
+    looked = next(df for df in seen if "visits" in df.columns)
+    assert 0 < looked.selectExpr("sum(size(visits))").first()[0] < 100
+
+
 def test_points_of_a_table(spark, out_dir, tmp_path):
     table = lambda name, rows: spark.createDataFrame(rows, "point_id long, dataset string, line string").write.parquet(
         f"{tmp_path}/{name}/vector_lines.parquet"
