@@ -7,11 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import text_words
-from quarry.plans.common import broadcast_if_small, with_scalars
+from quarry.plans.common import broadcast_if_small, materialize, parts_by_size, with_scalars
+
+
+def _ends(words: Column) -> Column:
+    """The places, from 1, where the runs of equal words of a sorted array end."""
+    last = lambda i: F.coalesce(F.get(words, i - 1) != F.get(words, i), F.lit(True))
+    return F.filter(F.sequence(F.lit(1), F.size(words)), last)
 
 
 def write_index(rows: DataFrame, folder: str) -> None:
@@ -19,13 +25,17 @@ def write_index(rows: DataFrame, folder: str) -> None:
     table ``documents`` (line_id, corpus, n_words) holds the rows with a word, table ``words``
     (word, line_id, n, n_words) how often each word occurs in which of them."""
     split = rows.select("line_id", "corpus", text_words(F.col("text")).alias("words"))
-    split = split.withColumn("n_words", F.size("words").cast("long")).where("n_words > 0")
+    split = split.where(F.size("words") > 0).withColumn("words", F.array_sort("words")).withColumn("ends", _ends(F.col("words")))
+    # All words of a line are in its row, so they are counted there and no task gathers any.
+    before = lambda place: F.coalesce(F.get("ends", place - 1), F.lit(0))
+    count = lambda end, place: F.struct(F.get("words", end - 1).alias("word"), (end - before(place)).cast("long").alias("n"))
+    split = split.select("line_id", "corpus", F.size("words").cast("long").alias("n_words"), F.transform("ends", count).alias("counts"))
+    split = materialize(rows.sparkSession, split)
     split.select("line_id", "corpus", "n_words").write.parquet(f"{folder}/documents")
-    words = split.select("line_id", "n_words", F.explode("words").alias("word"))
-    counts = words.groupBy("word", "line_id", "n_words").agg(F.count("*").alias("n"))
-    counts = counts.select("word", "line_id", "n", "n_words")
+    counts = split.select("line_id", "n_words", F.inline("counts")).select("word", "line_id", "n", "n_words")
     # By line too, so that a frequent word is spread over several files.
-    counts.repartitionByRange("word", "line_id").sortWithinPartitions("word", "line_id").write.parquet(f"{folder}/words")
+    parts = parts_by_size(rows.sparkSession, split)
+    counts.repartitionByRange(parts, "word", "line_id").sortWithinPartitions("word", "line_id").write.parquet(f"{folder}/words")
 
 
 def search(spark: SparkSession, folder: str, queries: Sequence[str], k: int) -> DataFrame:
