@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sampling import draw_key
 from quarry.operators.terms import file_term_scores, one_copy
-from quarry.plans.common import broadcast_if_small, materialize, spread_input, write_table
+from quarry.plans.common import broadcast_if_small, materialize, spread_by_size, write_table
 from quarry.sources.tables import corpus_lines
 
 #: Squared lengths below this are what rounding leaves of 0.
@@ -98,7 +98,7 @@ def cluster_files(
 def group_files_by_topic(spark: SparkSession, tables_dir: str, k: int = 8, iterations: int = 3, seed: int = 42) -> DataFrame:
     """Each corpus file with the group of files that use similar words: corpus, cluster_id,
     distance to the group's center. Published as a table."""
-    rows = spread_input(spark, corpus_lines(spark, tables_dir), "line_id")
+    rows = spread_by_size(spark, corpus_lines(spark, tables_dir), "line_id")
     vectors, files = file_vectors(materialize(spark, file_term_scores(spark, one_copy(rows))))
     grouped = cluster_files(spark, materialize(spark, vectors), materialize(spark, files), k, iterations, seed)
     return write_table(spark, grouped, "group_files_by_topic", "files")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from quarry.functions import vectors
-from quarry.operators import search
+from quarry.operators import search, terms
 from quarry.plans import common
 
 
@@ -28,3 +28,11 @@ def test_index_is_sorted_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
     words = spark.read.parquet(str(tmp_path / "index/words"))
     assert words.where("word = 'b' AND n = 2 AND n_words = 4").count() == 400
     assert words.selectExpr("_metadata.file_path AS file").distinct().count() > spark.sparkContext.defaultParallelism
+
+
+def test_words_are_scored_in_parts_of_bounded_size(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(common, "TASK_BYTES", 200)
+    rows = spark.range(400).selectExpr("id AS line_id", "concat(id % 3, '.txt') AS corpus", "concat('a w', id) AS text")
+    scores = terms.file_term_scores(spark, rows)
+    assert scores.count() == 403
+    assert scores.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
