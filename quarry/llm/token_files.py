@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.memory import then_return_memory
 from quarry.llm.packed_ids import pack_file, unpack_file
 from quarry.llm.word_pieces import WordEncoder
 from quarry.session import run_dir
@@ -96,7 +97,7 @@ def write_token_files(
         if names:
             yield flush()
 
-    ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    ordered.mapInArrow(then_return_memory(write), _MANIFEST).write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.parquet(f"{folder}/manifest")
 
 
@@ -123,7 +124,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     [pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"]
                 )
 
-    return files.repartition(max(1, manifest.count()), "path").mapInArrow(read, _DOCUMENTS)
+    return files.repartition(max(1, manifest.count()), "path").mapInArrow(then_return_memory(read), _DOCUMENTS)
 
 
 def default_tokenizer() -> str:
