@@ -7,9 +7,9 @@ dictionary lookup. So every Python worker remembers the ids of the words it has
 from __future__ import annotations
 
 import re
+import struct
 import unicodedata
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words a worker remembers; then it starts anew, which bounds its memory.
@@ -19,6 +19,20 @@ _UNUSUAL = re.compile("[\x1c-\x1fİΣ]|<\\|")
 _MARKS = ".,!?;:#$%&*|"
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spelled_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """How a tokenizer hands letters to its model, for the Latin, Greek and Cyrillic ones that
+    it doesn't change first. Empty if it doesn't keep a word of them together."""
+    normalize = tokenizer.normalizer.normalize_str
+    pieces = lambda text: [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    letters = [c for c in map(chr, range(0x530)) if c.isalpha() and normalize(c) == c]
+    spelled = {c: "".join(pieces(c)) for c in letters}
+    return spelled if pieces("".join(letters)) == ["".join(spelled.values())] else {}
+
+
 class WordEncoder:
     """Token ids of whole texts, equal to the tokenizer's own without added tokens.
 
@@ -30,7 +44,9 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._ids: dict[str, bytes] = {}
+        self._spelled = _spelled_letters(self._tokenizer)
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -40,12 +56,18 @@ class WordEncoder:
         return cls._of_file[path]
 
     def _encoded(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _learned(self, word: str) -> bytes:
         if len(self._ids) >= REMEMBERED:
             self._ids.clear()
-        ids = self._ids[word] = self._encoded(word)
+        if self._spelled.keys() >= set(word):
+            # All that is left to do is the model's part, a fraction of the tokenizer's time.
+            spelled = "".join([self._spelled[letter] for letter in word])
+            ids = _as_bytes([token.id for token in self._model.tokenize(spelled)])
+        else:
+            ids = self._encoded(word)
+        self._ids[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

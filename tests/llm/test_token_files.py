@@ -50,6 +50,16 @@ def test_word_ids_equal_the_tokenizer(parts, gap):
     assert ids == plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_go_straight_to_the_model():
+    text = "unmet wörterß élève, ſlovo ŉ привет λόγος ΆΈ ʰʱ. " + "".join(map(chr, range(0x250, 0x2B0)))
+    encoder = WordEncoder(default_tokenizer())
+    whole, slow = encoder._tokenizer, []
+    encoder._encoded = lambda word: slow.append(word) or WordEncoder._encoded(encoder, word)
+    ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert ids == whole.encode(text, add_special_tokens=False).ids
+    assert slow == [",", "."]
+
+
 def test_files_hold_every_document_in_order(spark, tmp_path):
     docs = with_clashing_columns(odd_documents(spark, ["Some more Text, with words."] * 3), "start", "n_ids")
     folder = str(tmp_path / "ids")
