@@ -8,6 +8,9 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from quarry.functions.word_blocks import BLOCK_SUMS, squares_of_block
 from quarry.plans import topics
 from quarry.plans.file_jobs import count_words_in_text_files, profile_text_files
 from quarry.plans.text_jobs import distinctive_words, find_misspellings, find_phrases, trending_words
@@ -87,6 +90,22 @@ def test_files_are_grouped_like_points(spark, out_dir, tmp_path):
         assert same_rows(topics.group_files_by_topic(spark, str(tmp_path), k=k), expected)
 
 
+def test_word_vectors_stay_in_place_while_files_are_grouped(spark, tmp_path):
+    rows = [(f"f{i % 9}", f"w{i % 31}", 1 + i % 3) for i in range(9 * 31) if i % 4]
+    spark.createDataFrame(rows, "corpus string, word string, n long").write.parquet(str(tmp_path / "counts"))
+    vectors = topics.file_vectors(spark, spark.read.parquet(str(tmp_path / "counts")))
+    try:
+        found = [(r["block"], r["corpus"]) for r in vectors.collect()]
+        assert len(found) == len(set(found)) < len(rows)  # a row holds many words
+        seeded = vectors.withColumn("clusters", F.when(F.col("corpus") == "f1", F.array(F.lit(0))))
+        sums = seeded.groupBy("block").applyInArrow(squares_of_block([1]), BLOCK_SUMS)
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        above = plan[: plan.index("InMemoryTableScan")]
+        assert "Exchange" not in above and "Sort" not in above
+    finally:
+        vectors.unpersist()
+
+
 def test_words_are_counted_in_a_folder_of_files(spark, out_dir, tmp_path):
     (tmp_path / "in/deep").mkdir(parents=True)
     (tmp_path / "in/a.txt").write_bytes("one two\r\n\r\ntwo  x \n".encode())
